@@ -57,7 +57,8 @@ def write_snapshots(aggregate: DataFrame, output_dir: str, available_now: bool =
 
 def museum_counts_stream(spark: SparkSession, input_dir: str, output_dir: str,
                          schema: StructType | None = None, path_glob: str | None = None,
-                         available_now: bool = False, k: int | None = None) -> StreamingQuery:
+                         available_now: bool = False, k: int | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the running museum counts (or, with ``k``, the live top-k) over arriving files."""
-    counts = museum_counts(read_raw_stream(spark, input_dir, schema, path_glob))
+    counts = museum_counts(read_raw_stream(spark, input_dir, schema, path_glob, max_files_per_trigger))
     return write_snapshots(counts if k is None else top_museums(counts, k), output_dir, available_now)

@@ -35,19 +35,23 @@ def infer_arrival_schema(spark: SparkSession, input_dir: str, path_glob: str | N
 
 
 def read_raw_stream(spark: SparkSession, input_dir: str, schema: StructType | None = None,
-                    path_glob: str | None = None) -> DataFrame:
+                    path_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """An unbounded stream of the rows of every Parquet file that arrives in ``input_dir``.
 
     The schema is the one given, or is inferred once from the files present. Every
     file is read once, when first seen; a rewritten file with a seen name is not read
-    again. Names starting with ``_`` or ``.`` are not data. There is no rate limit:
-    each micro-batch takes all new files. ``path_glob`` narrows the file names.
+    again. Names starting with ``_`` or ``.`` are not data. By default there is no
+    rate limit: each micro-batch takes all new files. ``max_files_per_trigger`` bounds
+    a micro-batch when a large backlog must be worked off in steps. ``path_glob``
+    narrows the file names.
     """
     if schema is None:
         schema = infer_arrival_schema(spark, input_dir, path_glob)
     reader = spark.readStream.format("parquet").schema(schema)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(input_dir)
 
 
@@ -72,23 +76,26 @@ def append_parquet(stream: DataFrame, output_dir: str, available_now: bool = Fal
 
 
 def ingest_stream(spark: SparkSession, input_dir: str, output_dir: str, schema: StructType | None = None,
-                  path_glob: str | None = None, available_now: bool = False) -> StreamingQuery:
+                  path_glob: str | None = None, available_now: bool = False,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Raw files arriving in ``input_dir`` appended unchanged to the raw layer ``output_dir``.
 
     No watermark, window, state or de-duplication: late and redelivered rows are
     appended like any other.
     """
-    return append_parquet(read_raw_stream(spark, input_dir, schema, path_glob), output_dir, available_now)
+    stream = read_raw_stream(spark, input_dir, schema, path_glob, max_files_per_trigger)
+    return append_parquet(stream, output_dir, available_now)
 
 
 def curate_stream(spark: SparkSession, input_dir: str, output_dir: str, schema: StructType | None = None,
-                  path_glob: str | None = None, available_now: bool = False) -> StreamingQuery:
+                  path_glob: str | None = None, available_now: bool = False,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Curate arriving files continuously into the appended curated layer ``output_dir``.
 
     Each micro-batch drops blank names and flattens to the 33 curated columns, as the
     batch ETL does without a cap; the plan is stateless and narrow.
     """
-    curated = curate(read_raw_stream(spark, input_dir, schema, path_glob))
+    curated = curate(read_raw_stream(spark, input_dir, schema, path_glob, max_files_per_trigger))
     return append_parquet(curated, output_dir, available_now)
 
 

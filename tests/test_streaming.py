@@ -88,3 +88,14 @@ def test_running_counts_survive_restart(spark, scratch):
     assert got == {("A", 3), ("A ", 2)}
     batch = museum_counts(raw_table(spark, first + second))
     assert {tuple(r) for r in batch.collect()} == got
+
+
+def test_backlog_in_bounded_batches(spark, scratch):
+    inbox, out = f"{scratch}/inbox", f"{scratch}/raw"
+    for i in range(3):
+        _arrive(spark, [(i,)], inbox, f"f{i}.parquet")
+    query = ingest_stream(spark, inbox, out, available_now=True, max_files_per_trigger=1)
+    run_to_end(query, 300)
+    batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 3
+    assert _ids(spark, out) == [0, 1, 2]
