@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,13 +50,23 @@ def ranked_values(df: DataFrame, ks: Mapping[str, int] = REPORT_KEYS,
     ties ordered by value. The filter on the largest k lets Spark cut every task's
     partial result to k rows per dimension before the shuffle by dimension, so that
     shuffle moves at most k rows per task and dimension, however many values exist.
+    Above Spark's window group limit threshold that cut is not planned, so each
+    dimension is then reduced by its own top-k merge first. Either way the final
+    ranking of a dimension sees at most k rows from each task, never all its values.
     """
     if not ks:
         raise ValueError("give at least one key")
+    if min(ks.values()) < 0:
+        raise ValueError("k must not be negative")
     counted = value_distributions(df, list(ks), name)
     order = Window.partitionBy("dimension").orderBy(F.desc(name), F.asc("value"))
-    ranked = counted.withColumn("rank", F.row_number().over(order))
     largest = max(ks.values())
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if largest > threshold:
+        tops = [top_k(counted.where(F.col("dimension") == key), name, k, tie_break=["value"])
+                for key, k in ks.items()]
+        return reduce(DataFrame.unionByName, tops).withColumn("rank", F.row_number().over(order))
+    ranked = counted.withColumn("rank", F.row_number().over(order))
     own_k = F.create_map(*[x for key, k in ks.items() for x in (F.lit(key), F.lit(k))])[F.col("dimension")]
     return ranked.where(F.col("rank") <= largest).where(F.col("rank") <= own_k)
 

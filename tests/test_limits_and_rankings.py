@@ -135,3 +135,17 @@ def test_approx_distinct_within_ten_percent(spark):
     got = {r.dimension: r.distinct_values for r in approx_distinct_values(df).collect()}
     for dim, exact in {"museum_name": n, "typology_name": 300, "periodStr": 20}.items():
         assert abs(got[dim] - exact) <= 0.1 * exact
+
+
+def test_ranked_values_above_window_limit_threshold(spark):
+    df = _keys(spark)
+    ks = {"museum_name": 2, "typology_name": 4, "periodStr": 30}
+    expected = {tuple(r) for r in ranked_values(df, ks).collect()}
+    old = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "3")
+    try:
+        fallback = ranked_values(df, ks)
+        assert {tuple(r) for r in fallback.collect()} == expected
+        assert fallback.columns == ["dimension", "value", "objects", "rank"]
+    finally:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", old)
