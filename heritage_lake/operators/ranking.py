@@ -79,12 +79,13 @@ def dimension_report(ranked: DataFrame, key: str, name: str = "objects") -> Data
 
 
 def approx_distinct_values(df: DataFrame, keys: Sequence[str] = tuple(REPORT_KEYS),
-                           relative_sd: float = 0.02) -> DataFrame:
+                           relative_sd: float = 0.03) -> DataFrame:
     """``dimension, distinct_values``: HyperLogLog++ estimates of distinct non-blank values.
 
     Each task builds one sketch per key and only the sketches are merged, so no key
-    is shuffled. The default relative standard deviation of 2% keeps the error far
-    inside 10%.
+    is shuffled. The default relative standard deviation of 3% (2,048 registers per
+    sketch) puts a 10% error more than four standard deviations away; smaller values
+    cost more per row than they gain.
     """
     estimates = df.agg(*[F.approx_count_distinct(nonblank_or_null(k), relative_sd).alias(k) for k in keys])
     return estimates.unpivot([], list(keys), "dimension", "distinct_values")
