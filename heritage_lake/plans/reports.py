@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heritage_lake.operators.counting import row_count
 from heritage_lake.operators.limits import DEFAULT_LIMITS, size_sweep
 from heritage_lake.operators.ranking import REPORT_KEYS, dimension_report, ranked_values
-from heritage_lake.session import shared_dir
+from heritage_lake.session import run_dir
 from heritage_lake.sources.csv import report_path, write_report
 from heritage_lake.sources.parquet import read_curated
 
@@ -23,12 +23,15 @@ def write_reports(curated: DataFrame, outdir: str, ks: Mapping[str, int] = REPOR
     """Write ``summary.csv`` and one ranking CSV per key; return the long-form rankings.
 
     The rankings of all keys come from one scan of the key columns. Their result, at
-    most the sum of the k values in rows, is checkpointed to the shared folder, so
-    the CSV writes and the caller read it without scanning the table again. Only the
+    most the sum of the k values in rows, is written once as a Parquet table in the
+    shared folder, so the CSV writes and the caller read it without scanning the
+    table again and without recomputing it after an executor is lost. Only the
     report files are replaced in ``outdir``.
     """
-    shared_dir(curated.sparkSession)
-    ranked = ranked_values(curated, ks).checkpoint(eager=True)
+    spark = curated.sparkSession
+    stored = run_dir(spark, "rankings")
+    ranked_values(curated, ks).write.parquet(stored)
+    ranked = spark.read.parquet(stored)
     write_report(row_count(curated), report_path(outdir, SUMMARY_REPORT))
     for key in ks:
         write_report(dimension_report(ranked, key), report_path(outdir, RANKING_REPORTS.get(key, f"top_{key}")))

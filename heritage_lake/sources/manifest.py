@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_DATASET = "_manifest"
@@ -44,8 +44,9 @@ def write_manifest(manifest: DataFrame, output_dir: str) -> str:
     """
     spark = manifest.sparkSession
     target = f"{output_dir.rstrip('/')}/{MANIFEST_DATASET}"
-    manifest.write.mode("overwrite").parquet(target)
-    files = spark.read.parquet(target).count()
+    observation = Observation("manifest_files")
+    manifest.observe(observation, F.count(F.lit(1)).alias("files")).write.mode("overwrite").parquet(target)
+    files = observation.get["files"]
     if files == 0:
         raise FileNotFoundError("the source holds no data files; nothing is marked ready")
     _write_marker(spark, f"{output_dir.rstrip('/')}/{READY_MARKER}", f"OK\n{files} files\n")
