@@ -72,9 +72,14 @@ def ranked_values(df: DataFrame, ks: Mapping[str, int] = REPORT_KEYS,
 
 
 def dimension_report(ranked: DataFrame, key: str, name: str = "objects") -> DataFrame:
-    """One dimension of :func:`ranked_values` as a two-column report in rank order."""
+    """One dimension of :func:`ranked_values` as a two-column report in rank order.
+
+    A dimension holds at most its k rows, so they are gathered into one partition and
+    sorted there, without a range shuffle or its sampling job.
+    """
     return (ranked.where(F.col("dimension") == key)
-            .orderBy("rank")
+            .coalesce(1)
+            .sortWithinPartitions("rank")
             .select(F.col("value").alias(key), F.col(name)))
 
 

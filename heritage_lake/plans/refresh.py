@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heritage_lake.operators.limits import DEFAULT_LIMITS
 from heritage_lake.plans.etl import run_etl
-from heritage_lake.plans.reports import write_reports, write_size_sweep
+from heritage_lake.plans.reports import write_reports
 from heritage_lake.sources.manifest import source_manifest, write_manifest
 from heritage_lake.sources.parquet import read_curated
 
@@ -27,6 +27,4 @@ def refresh_catalogue(spark: SparkSession, raw_path: str, output_dir: str, limit
     write_manifest(source_manifest(spark, raw_path), f"{base}/raw")
     etl = run_etl(spark, raw_path, f"{base}/curated", limit)
     curated = read_curated(spark, etl.path)
-    ranked = write_reports(curated, f"{base}/reports")
-    write_size_sweep(curated, f"{base}/reports", limits)
-    return ranked
+    return write_reports(curated, f"{base}/reports", limits=limits)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Writer and reader options for reports a spreadsheet or pandas can read: a header
@@ -30,6 +33,19 @@ def write_report(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_reports_together(reports: Sequence[tuple[DataFrame, str]]) -> list[str]:
+    """Write several small reports as concurrent Spark jobs; the first failure is raised.
+
+    Each report is its own job with its own commit, so they do not wait for each
+    other's start-up and commit steps.
+    """
+    if not reports:
+        return []
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        futures = [pool.submit(write_report, df, path) for df, path in reports]
+        return [future.result() for future in futures]
+
+
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a report written by :func:`write_report`; quoted line breaks stay inside values."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
