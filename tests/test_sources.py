@@ -117,3 +117,15 @@ def test_report_files(spark, scratch):
     assert summary == 11
     top = read_report(spark, f"{scratch}/out/top_museums.csv", "museum_name string, objects bigint").collect()
     assert [tuple(r) for r in top] == [("М0", 4), ("М1", 3), ("М2", 3)]
+
+
+def test_unreadable_file_fails_and_marks_nothing(spark, scratch):
+    source = f"{scratch}/source"
+    raw_table(spark, [raw_row(1, "x")]).write.parquet(source)
+    with open(f"{source}/broken.parquet", "wb") as handle:
+        # Made-up bytes for the test: not a Parquet file.
+        handle.write(b"this is not parquet at all")
+    out = f"{scratch}/raw_layer"
+    with pytest.raises(Exception):
+        write_manifest(source_manifest(spark, source), out)
+    assert not os.path.exists(f"{out}/_SUCCESS")
