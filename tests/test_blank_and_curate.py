@@ -94,3 +94,15 @@ def test_failed_gate_leaves_earlier_output(spark, scratch):
 def test_missing_input_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         run_etl(spark, f"{scratch}/absent.parquet", f"{scratch}/out")
+
+
+def test_old_dates_and_utc_timestamps_survive(spark, scratch):
+    import datetime as dt
+    raw = f"{scratch}/raw.parquet"
+    raw_table(spark, [raw_row(1, "x", start=dt.date(1200, 3, 1)), raw_row(2, "y", start=dt.date(1581, 12, 31))]
+              ).write.parquet(raw)
+    etl = run_etl(spark, raw, f"{scratch}/out", limit=0)
+    got = {r.id: r.startDate for r in spark.read.parquet(etl.path).collect()}
+    assert got == {1: dt.date(1200, 3, 1), 2: dt.date(1581, 12, 31)}
+    stamps = {r.modifiedAt for r in spark.read.parquet(raw).collect()}
+    assert stamps == {dt.datetime(2024, 1, 2, 3, 4, 5)}
