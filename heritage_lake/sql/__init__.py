@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what catalogue jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what catalogue jobs return.
 
 Each ``<name>.sql`` file computes, over views named after the tables
 (``museum_objects``, ``curated_objects``, ``object_arrivals``), the rows that the
