@@ -73,6 +73,84 @@ def cap_rows(df: DataFrame, n: int = DEFAULT_CAP, order_by: Sequence[str | Colum
     return indexed.where(keep).drop(_PART, _POS)
 
 
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _row() -> Column:
+    return F.col("_metadata.row_index")
+
+
+# A file's rows are located in at most this many row-position buckets when a cap
+# ends inside it, so the search reads one file and holds a bounded number of rows.
+POSITION_BUCKETS = 1024
+
+
+def file_row_counts(scan: DataFrame, passing: Column | None = None) -> list[tuple[str, int, int]]:
+    """``(file path, rows, passing rows)`` for every non-empty file of a file scan.
+
+    One small row per file, never per data row. ``passing`` defaults to every row.
+    """
+    kept = F.count_if(passing) if passing is not None else F.count(F.lit(1))
+    counts = scan.groupBy(_file().alias("file")).agg(F.count(F.lit(1)).alias("rows"), kept.alias("kept"))
+    return [(row["file"], row["rows"], row["kept"]) for row in counts.collect()]
+
+
+def _position_bound(scan: DataFrame, passing: Column | None, path: str, rows: int, need: int) -> int:
+    """Row position just past the ``need``-th passing row of one file (``need`` > 0).
+
+    A histogram of passing rows over at most ``POSITION_BUCKETS`` position buckets
+    finds the bucket; a top-k over that one bucket finds the row.
+    """
+    in_file = scan.where(_file() == path)
+    if passing is not None:
+        in_file = in_file.where(passing)
+    width = max(1, -(-rows // POSITION_BUCKETS))
+    bucket = F.floor(_row() / F.lit(width)).cast("bigint")
+    histogram = in_file.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("kept")).collect()
+    taken = 0
+    for row in sorted(histogram, key=lambda r: r["bucket"]):
+        if taken + row["kept"] >= need:
+            start = row["bucket"] * width
+            within = (in_file.where((_row() >= start) & (_row() < start + width))
+                      .select(_row().alias("position")).orderBy("position").limit(need - taken))
+            return within.agg(F.max("position")).first()[0] + 1
+        taken += row["kept"]
+    raise ValueError(f"{path} holds fewer than {need} passing rows")
+
+
+def cap_file_rows(scan: DataFrame, n: int = DEFAULT_CAP, passing: Column | None = None,
+                  file_counts: Iterable[tuple[str, int, int]] | None = None) -> DataFrame:
+    """The first ``min(n, passing rows)`` passing rows of a Parquet scan, in file order.
+
+    For DataFrames read straight from Parquet files. Rows are ordered by file path,
+    then by position in the file; whole files are kept until the one where the cap
+    ends, and that file is cut at a row position. The filter on the file path prunes
+    the listing, so files past the cut are never opened: a small extract of a huge
+    table reads only the files it needs. ``passing`` (such as a name test) is applied
+    before counting; per-file counts may come from the caller (see
+    :func:`file_row_counts`). ``n = 0`` keeps every passing row. The result is
+    repeatable and each task filters its own split, so no row is funnelled into one
+    partition.
+    """
+    if n < 0:
+        raise ValueError("the cap must be 0 (no cap) or positive")
+    kept = scan if passing is None else scan.where(passing)
+    if n == 0:
+        return kept
+    counts = file_row_counts(scan, passing) if file_counts is None else file_counts
+    taken = 0
+    for path, rows, passing_rows in sorted(counts):
+        if taken + passing_rows > n:
+            need = n - taken
+            if need == 0:
+                return kept.where(_file() < path)
+            bound = _position_bound(scan, passing, path, rows, need)
+            return kept.where((_file() < path) | ((_file() == path) & (_row() < bound)))
+        taken += passing_rows
+    return kept
+
+
 def top_k(counts: DataFrame, by: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the highest ``by``, highest first; no "other" bucket.
 

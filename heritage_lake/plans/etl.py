@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heritage_lake.functions.text import is_nonblank
 from heritage_lake.operators.counting import NoCleanRowsError, require_rows
-from heritage_lake.operators.limits import DEFAULT_CAP, cap_rows, partition_row_counts
+from heritage_lake.operators.limits import DEFAULT_CAP, cap_file_rows, cap_rows, file_row_counts
 from heritage_lake.operators.projection import to_curated
 from heritage_lake.sources.parquet import WriteCheck, read_raw, write_checked
 
@@ -45,21 +45,21 @@ def run_etl(spark: SparkSession, input_path: str, output_dir: str, limit: int =
     the whole input and fail on zero before anything is written; write the curated
     columns with the cap applied after the filter; read the output back and check
     its row count and schema. The count reads one column. With a cap, the same
-    action also counts per input split, so the capped write stays parallel.
+    action counts per file, and the write opens only the files the extract needs.
     """
     if limit < 0:
         raise ValueError("the cap must be 0 (no cap) or positive")
     raw = read_raw(spark, input_path)
-    clean = raw.where(is_nonblank("name"))
+    named = is_nonblank("name")
     if limit == 0:
         rows_clean = require_rows(raw)
-        curated = to_curated(clean)
+        curated = to_curated(raw.where(named))
     else:
-        counts = partition_row_counts(clean)
-        rows_clean = sum(rows for _, rows in counts)
+        counts = file_row_counts(raw, named)
+        rows_clean = sum(kept for _, _, kept in counts)
         if rows_clean == 0:
             raise NoCleanRowsError("no row has a non-blank name; nothing was written")
-        curated = cap_rows(to_curated(clean), limit, partition_counts=counts)
+        curated = to_curated(cap_file_rows(raw, limit, named, counts))
     check = write_checked(curated, output_dir)
     expected = rows_clean if limit == 0 else min(limit, rows_clean)
     if not check.ok or check.rows_written != expected:

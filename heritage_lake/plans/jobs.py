@@ -17,7 +17,7 @@ from heritage_lake.operators.limits import (
     DEFAULT_CAP,
     DEFAULT_LIMITS,
     bounded_count,
-    cap_rows,
+    cap_file_rows,
     count_then_limit,
     size_sweep,
     top_k,
@@ -162,8 +162,8 @@ def objects_per_museum(spark: SparkSession, data_dir: str) -> DataFrame:
 # Caps, limits and rankings
 
 def capped_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table capped at the default number of rows."""
-    return cap_rows(_curated(spark, data_dir), DEFAULT_CAP)
+    """The curated table capped at the default number of rows, reading only the files needed."""
+    return cap_file_rows(_curated(spark, data_dir), DEFAULT_CAP)
 
 
 def top_museum_codes(spark: SparkSession, data_dir: str) -> DataFrame:

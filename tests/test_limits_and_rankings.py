@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heritage_lake.operators.limits import (
     bounded_count,
     cap_cutoff,
+    cap_file_rows,
     cap_rows,
     count_then_limit,
     partition_row_counts,
@@ -149,3 +150,48 @@ def test_ranked_values_above_window_limit_threshold(spark):
         assert fallback.columns == ["dimension", "value", "objects", "rank"]
     finally:
         spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", old)
+
+
+def _in_file_order(df, passing_sql=None):
+    """Rows of a file scan ordered by file path and row position (brute force)."""
+    rows = df.select("*", "_metadata.file_path", "_metadata.row_index")
+    if passing_sql:
+        rows = rows.where(passing_sql)
+    ordered = sorted(rows.collect(), key=lambda r: (r["file_path"], r["row_index"]))
+    return [tuple(r)[:len(df.columns)] for r in ordered]
+
+
+@pytest.mark.parametrize("n", [1, 3, 39, 40, 41, 66, 67, 133, 134, 199, 1000])
+def test_file_cap_takes_first_rows_in_file_order(spark, scratch, n):
+    df = _spread(spark, scratch)
+    expected = _in_file_order(df, "odd")
+    got = cap_file_rows(df, n, F.col("odd"))
+    assert got.columns == df.columns
+    assert Counter(tuple(r) for r in got.collect()) == Counter(expected[:n])
+
+
+def test_file_cap_without_filter_and_with_zero(spark, scratch):
+    df = _spread(spark, scratch)
+    expected = _in_file_order(df)
+    assert Counter(tuple(r) for r in cap_file_rows(df, 57).collect()) == Counter(expected[:57])
+    assert cap_file_rows(df, 0).count() == 200
+    assert cap_file_rows(df, 0, F.col("odd")).count() == len(_in_file_order(df, "odd"))
+    with pytest.raises(ValueError):
+        cap_file_rows(df, -1)
+
+
+def test_file_cap_with_small_position_buckets(spark, scratch, monkeypatch):
+    from heritage_lake.operators import limits
+    monkeypatch.setattr(limits, "POSITION_BUCKETS", 3)
+    df = _spread(spark, scratch)
+    expected = _in_file_order(df, "odd")
+    for n in (5, 17, 30):
+        got = cap_file_rows(df, n, F.col("odd"))
+        assert Counter(tuple(r) for r in got.collect()) == Counter(expected[:n])
+
+
+def test_file_cap_reads_only_needed_files(spark, scratch):
+    df = _spread(spark, scratch)
+    first_file = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())[0]
+    got = cap_file_rows(df, 10)
+    assert {r[0] for r in got.select("_metadata.file_path").distinct().collect()} == {first_file}
