@@ -146,7 +146,8 @@ def cap_file_rows(scan: DataFrame, n: int = DEFAULT_CAP, passing: Column | None
             if need == 0:
                 return kept.where(_file() < path)
             bound = _position_bound(scan, passing, path, rows, need)
-            return kept.where((_file() < path) | ((_file() == path) & (_row() < bound)))
+            # The plain path bound is what prunes files; the position term cannot.
+            return kept.where(_file() <= path).where((_file() < path) | (_row() < bound))
         taken += passing_rows
     return kept
 
