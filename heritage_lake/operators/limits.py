@@ -89,7 +89,9 @@ POSITION_BUCKETS = 1024
 def file_row_counts(scan: DataFrame, passing: Column | None = None) -> list[tuple[str, int, int]]:
     """``(file path, rows, passing rows)`` for every non-empty file of a file scan.
 
-    One small row per file, never per data row. ``passing`` defaults to every row.
+    One small row per file, never per data row: the same order of metadata that the
+    file index of the scan already keeps on the driver. ``passing`` defaults to every
+    row. The counts come from one aggregation, partial in each task.
     """
     kept = F.count_if(passing) if passing is not None else F.count(F.lit(1))
     counts = scan.groupBy(_file().alias("file")).agg(F.count(F.lit(1)).alias("rows"), kept.alias("kept"))
