@@ -99,3 +99,18 @@ def test_backlog_in_bounded_batches(spark, scratch):
     batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(batches) == 3
     assert _ids(spark, out) == [0, 1, 2]
+
+
+def test_live_top_museums_survive_restart(spark, scratch):
+    from tests.rows import RAW_SCHEMA
+    inbox, out = f"{scratch}/inbox", f"{scratch}/top"
+    first = [raw_row(i, "x", museum=(f"M{i % 4}", "c")) for i in range(12)]
+    second = [raw_row(100 + i, "x", museum=("M3", "c")) for i in range(5)] + [raw_row(200, " ", museum=("M9", "c"))]
+    _arrive(spark, first, inbox, "f1.parquet", RAW_SCHEMA)
+    run_to_end(museum_counts_stream(spark, inbox, out, available_now=True, k=2), 300)
+    assert [tuple(r) for r in spark.read.parquet(snapshot_path(out)).orderBy("objects", "museum_name").collect()] \
+        == [("M0", 3), ("M1", 3)]
+    _arrive(spark, second, inbox, "f2.parquet", RAW_SCHEMA)
+    run_to_end(museum_counts_stream(spark, inbox, out, available_now=True, k=2), 300)
+    got = sorted(tuple(r) for r in spark.read.parquet(snapshot_path(out)).collect())
+    assert got == [("M0", 3), ("M3", 8)]
