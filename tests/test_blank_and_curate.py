@@ -106,3 +106,18 @@ def test_old_dates_and_utc_timestamps_survive(spark, scratch):
     assert got == {1: dt.date(1200, 3, 1), 2: dt.date(1581, 12, 31)}
     stamps = {r.modifiedAt for r in spark.read.parquet(raw).collect()}
     assert stamps == {dt.datetime(2024, 1, 2, 3, 4, 5)}
+
+
+def test_blank_rule_matches_duckdb_trim_on_every_bmp_character(spark):
+    import duckdb
+    import pandas as pd
+    chars = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c <= 0xDFFF]
+    values = pd.DataFrame({"name": [c * k for c in chars for k in (1, 2)]})
+    values.insert(0, "id", range(len(values)))
+    df = spark.createDataFrame(values, "id bigint, name string")
+    spark_blank = {r.id for r in df.where(is_blank("name")).select("id").collect()}
+    con = duckdb.connect()
+    con.register("t", values)
+    duck_blank = {r[0] for r in con.execute("SELECT id FROM t WHERE trim(name) = ''").fetchall()}
+    assert spark_blank == duck_blank
+    assert len(spark_blank) == 2 * 17
