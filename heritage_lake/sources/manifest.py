@@ -24,8 +24,11 @@ def source_manifest(spark: SparkSession, path: str) -> DataFrame:
         listing = spark.read.format("binaryFile").load(path)
         data = spark.read.parquet(path)
     except AnalysisException as error:
-        if (error.getCondition() or "") == "PATH_NOT_FOUND":
+        condition = error.getCondition() or ""
+        if condition == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"source not found: {path}") from error
+        if condition == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"no data files in {path}") from error
         raise
     files = listing.select(F.col("_metadata.file_path").alias("file_path"),
                            F.col("length").alias("size_bytes"))

@@ -88,9 +88,12 @@ def test_manifest_lists_files_with_sizes_and_rows(spark, scratch):
     assert spark.read.parquet(f"{out}/_manifest").count() == 4
 
 
-def test_manifest_of_missing_source_fails(spark, scratch):
+def test_manifest_of_missing_or_empty_source_fails(spark, scratch):
     with pytest.raises(FileNotFoundError):
         source_manifest(spark, f"{scratch}/absent")
+    os.makedirs(f"{scratch}/empty")
+    with pytest.raises(FileNotFoundError):
+        source_manifest(spark, f"{scratch}/empty")
 
 
 def test_schema_profile_counts_nulls(spark):
