@@ -30,15 +30,15 @@ NAME_CASES = [
     (None, False),
     ("", False),
     ("   ", False),
-    (" ", False),
-    ("　", False),
-    ("  ", False),
+    ("\xa0", False),
+    ("\u3000", False),
+    ("\u2003 ", False),
     ("\t", True),
     ("\n", True),
-    ("​", True),
+    ("\u200b", True),
     (" a ", True),
     ("Ж", True),
-    (" Икона ", True),
+    ("\xa0Икона\xa0", True),
 ]
 
 

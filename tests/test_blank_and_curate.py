@@ -74,7 +74,7 @@ def test_curation_counts(spark):
 
 
 def test_gate_fails_on_all_blank_input(spark):
-    df = raw_table(spark, [raw_row(1, None), raw_row(2, " ")])
+    df = raw_table(spark, [raw_row(1, None), raw_row(2, "\xa0")])
     with pytest.raises(NoCleanRowsError):
         require_rows(df)
 

@@ -85,7 +85,7 @@ def test_limits(spark, scratch):
 
 # Keys with ties, padding, case and Unicode forms; all made up for the tests.
 KEYS = (["a"] * 5 + ["b"] * 3 + ["c"] * 3 + ["d"] * 3 + [" a"] * 4 + ["A"] * 4 + ["e"] * 2
-        + ["é"] * 2 + ["é"] * 1 + [None] * 9 + [""] * 6 + [" "] * 6 + ["\t"] * 1)
+        + ["\u00e9"] * 2 + ["e\u0301"] * 1 + [None] * 9 + [""] * 6 + [" "] * 6 + ["\t"] * 1)
 
 
 def _keys(spark):
@@ -94,7 +94,7 @@ def _keys(spark):
 
 
 def _brute_top(k):
-    counts = Counter(x for x in KEYS if x is not None and x.strip("  　") != "")
+    counts = Counter(x for x in KEYS if x is not None and x.strip(" \xa0\u3000") != "")
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
     return ranked[:k]
 
