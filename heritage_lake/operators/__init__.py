@@ -31,7 +31,10 @@ from heritage_lake.operators.ranking import (
     REPORT_KEYS,
     approx_distinct_values,
     dimension_report,
+    objects_by_period,
     ranked_values,
+    top_museums,
+    top_typologies,
     top_values,
     value_distributions,
 )
@@ -39,7 +42,7 @@ from heritage_lake.operators.ranking import (
 __all__ = [
     "CURATED_COLUMNS", "CURATED_NAMES", "DEFAULT_CAP", "DEFAULT_LIMITS", "NoCleanRowsError", "REPORT_KEYS",
     "approx_distinct_values", "bounded_count", "cap_file_rows", "cap_rows", "count_clean", "count_then_limit", "curation_counts",
-    "dimension_report", "flatten_structs", "project", "project_rename", "ranked_values", "require_rows",
-    "row_count", "schema_profile", "size_sweep", "to_curated", "top_k", "top_values", "value_counts",
+    "dimension_report", "flatten_structs", "objects_by_period", "project", "project_rename", "ranked_values", "require_rows",
+    "row_count", "schema_profile", "size_sweep", "to_curated", "top_k", "top_museums", "top_typologies", "top_values", "value_counts",
     "value_distributions",
 ]

@@ -27,6 +27,21 @@ def top_values(df: DataFrame, key: str, k: int, name: str = "objects") -> DataFr
     return top_k(counted, name, k, tie_break=[key])
 
 
+def top_museums(df: DataFrame, k: int = REPORT_KEYS["museum_name"]) -> DataFrame:
+    """``museum_name, objects``: the museums with most objects, grouped by name (namesakes merge)."""
+    return top_values(df, "museum_name", k)
+
+
+def top_typologies(df: DataFrame, k: int = REPORT_KEYS["typology_name"]) -> DataFrame:
+    """``typology_name, objects``: the most common typologies, obsolete ones included."""
+    return top_values(df, "typology_name", k)
+
+
+def objects_by_period(df: DataFrame, k: int = REPORT_KEYS["periodStr"]) -> DataFrame:
+    """``periodStr, objects``: the most common period labels, ranked as opaque text."""
+    return top_values(df, "periodStr", k)
+
+
 def _long_form(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(dimension, value) per row and key, blank values dropped, in one scan of the keys."""
     cast = df.select(*[F.col(k).cast("string").alias(k) for k in keys])

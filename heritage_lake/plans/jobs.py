@@ -27,7 +27,10 @@ from heritage_lake.operators.projection import flatten_structs, project_rename
 from heritage_lake.operators.ranking import (
     REPORT_KEYS,
     approx_distinct_values,
+    objects_by_period,
     ranked_values,
+    top_museums,
+    top_typologies,
     top_values,
     value_distributions,
 )
@@ -184,17 +187,17 @@ def limit_then_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_museums_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 museum names with the most curated objects."""
-    return top_values(_curated(spark, data_dir), "museum_name", REPORT_KEYS["museum_name"])
+    return top_museums(_curated(spark, data_dir))
 
 
 def top_typologies_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most common typology names, obsolete ones included."""
-    return top_values(_curated(spark, data_dir), "typology_name", REPORT_KEYS["typology_name"])
+    return top_typologies(_curated(spark, data_dir))
 
 
 def objects_by_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most common period labels."""
-    return top_values(_curated(spark, data_dir), "periodStr", REPORT_KEYS["periodStr"])
+    return objects_by_period(_curated(spark, data_dir))
 
 
 def ranked_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from heritage_lake.streaming.counts import (
     museum_counts,
     museum_counts_stream,
     snapshot_path,
-    top_museums,
+    top_museum_counts,
     write_snapshots,
 )
 from heritage_lake.streaming.ingest import (
@@ -20,5 +20,5 @@ from heritage_lake.streaming.ingest import (
 __all__ = [
     "append_parquet", "checkpoint_path", "curate_stream", "infer_arrival_schema", "ingest_stream",
     "museum_counts", "museum_counts_stream", "read_raw_stream", "run_to_end", "snapshot_path",
-    "top_museums", "write_snapshots",
+    "top_museum_counts", "write_snapshots",
 ]

@@ -29,7 +29,7 @@ def museum_counts(arrivals: DataFrame) -> DataFrame:
             .groupBy("museum_name").agg(F.count(F.lit(1)).alias("objects")))
 
 
-def top_museums(counts: DataFrame, k: int = 20) -> DataFrame:
+def top_museum_counts(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` museums with the most objects, ties by name; works on a stream in complete mode."""
     return counts.orderBy(F.desc("objects"), F.asc("museum_name")).limit(k)
 
@@ -61,4 +61,4 @@ def museum_counts_stream(spark: SparkSession, input_dir: str, output_dir: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the running museum counts (or, with ``k``, the live top-k) over arriving files."""
     counts = museum_counts(read_raw_stream(spark, input_dir, schema, path_glob, max_files_per_trigger))
-    return write_snapshots(counts if k is None else top_museums(counts, k), output_dir, available_now)
+    return write_snapshots(counts if k is None else top_museum_counts(counts, k), output_dir, available_now)
