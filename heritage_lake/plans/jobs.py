@@ -10,6 +10,8 @@ folder (``spark.checkpoint.dir``) and return what they read back from it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heritage_lake.operators.counting import count_clean, curation_counts, require_rows, row_count, value_counts
@@ -53,8 +55,13 @@ ARRIVALS_TABLE = "object_arrivals"
 STREAM_TIMEOUT_SECONDS = 3600
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+def folder(data_dir: str | os.PathLike) -> str:
+    """A data folder given as text or path, without a trailing slash."""
+    return os.fspath(data_dir).rstrip("/")
+
+
+def table_path(data_dir: str | os.PathLike, table: str) -> str:
+    return f"{folder(data_dir)}/{table}.parquet"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,9 +279,9 @@ def _arrivals_glob() -> str:
 
 def arrivals_stream_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrived row, streamed with the declared arrivals schema into a Parquet sink."""
-    schema = infer_arrival_schema(spark, data_dir, _arrivals_glob())
+    schema = infer_arrival_schema(spark, folder(data_dir), _arrivals_glob())
     out = run_dir(spark, "arrivals_source")
-    run_to_end(ingest_stream(spark, data_dir, out, schema, _arrivals_glob(), available_now=True),
+    run_to_end(ingest_stream(spark, folder(data_dir), out, schema, _arrivals_glob(), available_now=True),
                STREAM_TIMEOUT_SECONDS)
     return spark.read.parquet(out)
 
@@ -282,7 +289,7 @@ def arrivals_stream_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived files appended unchanged to a checkpointed raw layer; returns that layer."""
     out = run_dir(spark, "raw_stream")
-    run_to_end(ingest_stream(spark, data_dir, out, None, _arrivals_glob(), available_now=True),
+    run_to_end(ingest_stream(spark, folder(data_dir), out, None, _arrivals_glob(), available_now=True),
                STREAM_TIMEOUT_SECONDS)
     return spark.read.parquet(out)
 
@@ -290,7 +297,7 @@ def ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived files curated micro-batch by micro-batch into an appended curated layer."""
     out = run_dir(spark, "curated_stream")
-    run_to_end(curate_stream(spark, data_dir, out, None, _arrivals_glob(), available_now=True),
+    run_to_end(curate_stream(spark, folder(data_dir), out, None, _arrivals_glob(), available_now=True),
                STREAM_TIMEOUT_SECONDS)
     return spark.read.parquet(out)
 
@@ -298,7 +305,7 @@ def curate_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_museum_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running object counts per museum name over the arrived records."""
     out = run_dir(spark, "museum_counts")
-    run_to_end(museum_counts_stream(spark, data_dir, out, None, _arrivals_glob(), available_now=True),
+    run_to_end(museum_counts_stream(spark, folder(data_dir), out, None, _arrivals_glob(), available_now=True),
                STREAM_TIMEOUT_SECONDS)
     return spark.read.parquet(snapshot_path(out))
 
@@ -306,7 +313,7 @@ def arrival_museum_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_top_museums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live top-20 museums by object count over the arrived records."""
     out = run_dir(spark, "top_museums_stream")
-    run_to_end(museum_counts_stream(spark, data_dir, out, None, _arrivals_glob(), available_now=True,
+    run_to_end(museum_counts_stream(spark, folder(data_dir), out, None, _arrivals_glob(), available_now=True,
                                     k=REPORT_KEYS["museum_name"]), STREAM_TIMEOUT_SECONDS)
     return spark.read.parquet(snapshot_path(out))
 
@@ -314,7 +321,7 @@ def arrival_top_museums(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_then_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the arrived files into a raw layer, then run the batch ETL on it."""
     out = run_dir(spark, "stream_then_curate")
-    run_to_end(ingest_stream(spark, data_dir, f"{out}/raw", None, _arrivals_glob(), available_now=True),
+    run_to_end(ingest_stream(spark, folder(data_dir), f"{out}/raw", None, _arrivals_glob(), available_now=True),
                STREAM_TIMEOUT_SECONDS)
     etl = run_etl(spark, f"{out}/raw", f"{out}/curated", limit=0)
     return spark.read.parquet(etl.path)
