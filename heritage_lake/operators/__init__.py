@@ -40,9 +40,10 @@ from heritage_lake.operators.ranking import (
 )
 
 __all__ = [
-    "CURATED_COLUMNS", "CURATED_NAMES", "DEFAULT_CAP", "DEFAULT_LIMITS", "NoCleanRowsError", "REPORT_KEYS",
-    "approx_distinct_values", "bounded_count", "cap_file_rows", "cap_rows", "count_clean", "count_then_limit", "curation_counts",
-    "dimension_report", "flatten_structs", "objects_by_period", "project", "project_rename", "ranked_values", "require_rows",
-    "row_count", "schema_profile", "size_sweep", "to_curated", "top_k", "top_museums", "top_typologies", "top_values", "value_counts",
-    "value_distributions",
+    "CURATED_COLUMNS", "CURATED_NAMES", "DEFAULT_CAP", "DEFAULT_LIMITS", "REPORT_KEYS",
+    "approx_distinct_values", "bounded_count", "cap_file_rows", "cap_rows", "count_clean",
+    "count_then_limit", "curation_counts", "dimension_report", "flatten_structs",
+    "NoCleanRowsError", "objects_by_period", "project", "project_rename", "ranked_values",
+    "require_rows", "row_count", "schema_profile", "size_sweep", "to_curated", "top_k",
+    "top_museums", "top_typologies", "top_values", "value_counts", "value_distributions",
 ]

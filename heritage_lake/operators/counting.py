@@ -43,9 +43,10 @@ def require_rows(df: DataFrame, column: str = "name") -> int:
 
 
 def value_counts(df: DataFrame, key: str | list[str], name: str = "objects") -> DataFrame:
-    """Rows per exact value of ``key`` (one column or several): NULL is one group, padding and case separate groups.
+    """Rows per exact value of ``key`` (one column or several).
 
-    A partial count runs in each task before the shuffle, so a key that holds a large
+    NULL is one group; padding, case and Unicode form make separate groups. A
+    partial count runs in each task before the shuffle, so a key that holds a large
     share of the rows sends one row per task, not its rows.
     """
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))

@@ -15,7 +15,11 @@ from heritage_lake.sources.parquet import read_curated
 
 # Report file names: the row count, one ranking per report key, the size benchmark.
 SUMMARY_REPORT = "summary"
-RANKING_REPORTS = {"museum_name": "top_museums", "typology_name": "top_typologies", "periodStr": "objects_by_period"}
+RANKING_REPORTS = {
+    "museum_name": "top_museums",
+    "typology_name": "top_typologies",
+    "periodStr": "objects_by_period",
+}
 BENCHMARK_REPORT = "benchmark"
 
 

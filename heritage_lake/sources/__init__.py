@@ -16,7 +16,7 @@ from heritage_lake.sources.parquet import (
 )
 
 __all__ = [
-    "CSV_OPTIONS", "CURATED_DATASET", "WriteCheck", "curated_path", "read_curated", "read_raw", "read_report",
-    "report_path", "resolve_curated", "same_columns", "source_manifest", "verify_write", "write_checked", "write_curated",
-    "write_manifest", "write_report",
+    "CSV_OPTIONS", "CURATED_DATASET", "curated_path", "read_curated", "read_raw", "read_report",
+    "report_path", "resolve_curated", "same_columns", "source_manifest", "verify_write",
+    "write_checked", "write_curated", "write_manifest", "write_report", "WriteCheck",
 ]
