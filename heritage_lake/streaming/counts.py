@@ -58,7 +58,18 @@ def write_snapshots(aggregate: DataFrame, output_dir: str, available_now: bool =
 def museum_counts_stream(spark: SparkSession, input_dir: str, output_dir: str,
                          schema: StructType | None = None, path_glob: str | None = None,
                          available_now: bool = False, k: int | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the running museum counts (or, with ``k``, the live top-k) over arriving files."""
+                         max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Start the running museum counts (or, with ``k``, the live top-k) over arriving files.
+
+    The state store has one partition per shuffle partition, fixed when the
+    checkpoint is created; streams get no adaptive coalescing. ``state_partitions``
+    sizes it to the number of museum names rather than to the data, in a child
+    session, so the caller's settings stay as they are. A restart must give the same
+    number or leave it unset.
+    """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     counts = museum_counts(read_raw_stream(spark, input_dir, schema, path_glob, max_files_per_trigger))
     return write_snapshots(counts if k is None else top_museum_counts(counts, k), output_dir, available_now)

@@ -114,3 +114,18 @@ def test_live_top_museums_survive_restart(spark, scratch):
     run_to_end(museum_counts_stream(spark, inbox, out, available_now=True, k=2), 300)
     got = sorted(tuple(r) for r in spark.read.parquet(snapshot_path(out)).collect())
     assert got == [("M0", 3), ("M3", 8)]
+
+
+def test_state_partitions_leave_the_session_alone(spark, scratch):
+    from tests.rows import RAW_SCHEMA
+    inbox, out = f"{scratch}/inbox", f"{scratch}/counts"
+    rows = [raw_row(i, "x", museum=(f"M{i % 3}", "c")) for i in range(9)]
+    _arrive(spark, rows, inbox, "f1.parquet", RAW_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = museum_counts_stream(spark, inbox, out, available_now=True, state_partitions=3)
+    run_to_end(query, 300)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(tuple(r) for r in spark.read.parquet(snapshot_path(out)).collect()) == [
+        ("M0", 3), ("M1", 3), ("M2", 3)]
+    state = [p for p in query.lastProgress["stateOperators"]] if query.lastProgress else []
+    assert not state or state[0]["numRowsTotal"] == 3
