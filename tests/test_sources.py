@@ -132,3 +132,14 @@ def test_unreadable_file_fails_and_marks_nothing(spark, scratch):
     with pytest.raises(Exception):
         write_manifest(source_manifest(spark, source), out)
     assert not os.path.exists(f"{out}/_SUCCESS")
+
+
+def test_paths_with_spaces(spark, scratch):
+    from pyspark.sql import functions as F
+    from heritage_lake.operators.limits import cap_file_rows
+    source = f"{scratch}/raw files/catalogue"
+    raw_table(spark, [raw_row(i, "x" if i % 2 else " ") for i in range(12)]).repartition(3).write.parquet(source)
+    manifest = source_manifest(spark, source).collect()
+    assert sum(r.rows for r in manifest) == 12 and all(r.size_bytes > 0 for r in manifest)
+    capped = cap_file_rows(spark.read.parquet(source), 4, F.col("name") != " ").collect()
+    assert len(capped) == 4 and all(r.name == "x" for r in capped)
