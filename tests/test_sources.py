@@ -26,6 +26,9 @@ def test_csv_round_trip(spark, scratch):
     assert len(_csv_files(path)) == 1
     back = read_report(spark, path, "museum_name string, objects bigint").collect()
     assert [tuple(r) for r in back] == TRICKY
+    with open(os.path.join(path, _csv_files(path)[0]), encoding="utf-8", newline="") as handle:
+        assert handle.read() == ('museum_name,objects\n a ,9\n"Музей ""Х"", г",8\n"line\nbreak",7\n'
+                                 'back\\slash,6\nЖ,5\n')
     text = pd.read_csv(os.path.join(path, _csv_files(path)[0]), keep_default_na=False)
     assert list(text.columns) == ["museum_name", "objects"]
     assert list(text.museum_name) == [k for k, _ in TRICKY]
