@@ -54,3 +54,23 @@ def test_caps_keep_exact_counts(spark, tmp_path_factory, sizes, n):
     by_file = cap_file_rows(df, n, F.col("keep")).collect()
     assert len(by_file) == min(n, passing)
     assert all(r.keep for r in by_file)
+
+
+keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", " a", "A", "", " ", "\u00a0", "\t", "\u00e9", "e\u0301"]))
+
+
+@FAST
+@given(rows=st.lists(st.tuples(keys, keys, keys), min_size=1, max_size=80),
+       ks=st.tuples(st.integers(0, 5), st.integers(0, 5), st.integers(0, 5)))
+def test_ranked_values_match_sorted_counts(spark, rows, ks):
+    from heritage_lake.operators.ranking import ranked_values
+    names = ("museum_name", "typology_name", "periodStr")
+    df = spark.createDataFrame(rows, "museum_name string, typology_name string, periodStr string")
+    wanted = dict(zip(names, ks))
+    got = ranked_values(df, wanted).collect()
+    for position, name in enumerate(names):
+        counts = Counter(r[position] for r in rows if python_nonblank(r[position]))
+        expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:wanted[name]]
+        mine = sorted((r["rank"], r.value, r.objects) for r in got if r.dimension == name)
+        assert [(v, n) for _, v, n in mine] == expected
+        assert [rank for rank, _, _ in mine] == list(range(1, len(expected) + 1))
