@@ -31,6 +31,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     stream.add_argument("--output_dir", required=True, help="raw-layer Parquet folder (checkpoint inside)")
     stream.add_argument("--available_now", action="store_true", help="process the files present, then stop")
     stream.add_argument("--curate", action="store_true", help="write curated rows instead of raw rows")
+    stream.add_argument("--trigger_interval", default=None, help="micro-batch interval, such as '1 minute'")
 
     etl = jobs.add_parser("etl", help="raw catalogue to <output>/curated.parquet")
     etl.add_argument("--input", required=True, help="raw catalogue: a Parquet file or folder")
@@ -61,9 +62,13 @@ def main(argv: list[str] | None = None) -> int:
         from heritage_lake.sources.manifest import source_manifest, write_manifest
         print(write_manifest(source_manifest(spark, args.input), args.output))
     elif args.job == "stream":
-        from heritage_lake.streaming.ingest import curate_stream, ingest_stream, run_to_end
-        start = curate_stream if args.curate else ingest_stream
-        run_to_end(start(spark, args.input_dir, args.output_dir, available_now=args.available_now))
+        from heritage_lake.streaming.ingest import append_parquet, read_raw_stream, run_to_end
+        from heritage_lake.plans.etl import curate
+        stream = read_raw_stream(spark, args.input_dir)
+        if args.curate:
+            stream = curate(stream)
+        run_to_end(append_parquet(stream, args.output_dir, available_now=args.available_now,
+                                  processing_time=args.trigger_interval))
     elif args.job == "etl":
         from heritage_lake.plans.etl import run_etl
         result = run_etl(spark, args.input, args.output, args.limit)

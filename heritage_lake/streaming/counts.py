@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from heritage_lake.functions.text import is_nonblank
-from heritage_lake.streaming.ingest import checkpoint_path, read_raw_stream
+from heritage_lake.streaming.ingest import checkpoint_path, read_raw_stream, start_trigger
 
 SNAPSHOT = "snapshot"
 
@@ -34,7 +34,8 @@ def top_museum_counts(counts: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("objects"), F.asc("museum_name")).limit(k)
 
 
-def write_snapshots(aggregate: DataFrame, output_dir: str, available_now: bool = False) -> StreamingQuery:
+def write_snapshots(aggregate: DataFrame, output_dir: str, available_now: bool = False,
+                    processing_time: str | None = None) -> StreamingQuery:
     """Keep ``<output_dir>/snapshot`` equal to the latest complete result of ``aggregate``.
 
     The query runs in complete mode; each micro-batch replaces the snapshot with the
@@ -50,9 +51,7 @@ def write_snapshots(aggregate: DataFrame, output_dir: str, available_now: bool =
     aggregate.sparkSession.conf.set("spark.sql.session.timeZone", "UTC")
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(replace_snapshot)
               .option("checkpointLocation", checkpoint_path(output_dir)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_trigger(writer, available_now, processing_time).start()
 
 
 def museum_counts_stream(spark: SparkSession, input_dir: str, output_dir: str,

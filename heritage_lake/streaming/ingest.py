@@ -55,21 +55,32 @@ def read_raw_stream(spark: SparkSession, input_dir: str, schema: StructType | No
     return reader.load(input_dir)
 
 
+def start_trigger(writer, available_now: bool = False, processing_time: str | None = None):
+    """Bounded (available-now) run, a fixed micro-batch interval, or Spark's default trigger."""
+    if available_now and processing_time:
+        raise ValueError("choose either an available-now run or a processing-time interval")
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer
+
+
 def append_parquet(stream: DataFrame, output_dir: str, available_now: bool = False,
-                   query_name: str | None = None) -> StreamingQuery:
+                   query_name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Append every micro-batch of ``stream`` unchanged to the Parquet folder ``output_dir``.
 
     Progress is checkpointed in ``<output_dir>/_checkpoints`` and the sink's commit log
     in ``_spark_metadata``, so a restart resumes after the last committed batch,
     takes each file once and never rewrites committed files. The session writes in
     UTC. ``available_now`` processes the files present at start and stops; otherwise
-    the query keeps waiting for new files.
+    the query keeps waiting for new files, starting a micro-batch as soon as the last
+    one ends or every ``processing_time`` (such as ``"1 minute"``).
     """
     stream.sparkSession.conf.set("spark.sql.session.timeZone", "UTC")
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path(output_dir)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
+    writer = start_trigger(writer, available_now, processing_time)
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start(output_dir.rstrip("/"))

@@ -129,3 +129,11 @@ def test_state_partitions_leave_the_session_alone(spark, scratch):
         ("M0", 3), ("M1", 3), ("M2", 3)]
     state = [p for p in query.lastProgress["stateOperators"]] if query.lastProgress else []
     assert not state or state[0]["numRowsTotal"] == 3
+
+
+def test_trigger_choices_exclude_each_other(spark, scratch):
+    from heritage_lake.streaming.ingest import append_parquet
+    inbox = f"{scratch}/inbox"
+    _arrive(spark, [(1,)], inbox, "a.parquet")
+    with pytest.raises(ValueError):
+        append_parquet(read_raw_stream(spark, inbox), f"{scratch}/out", available_now=True, processing_time="1 second")
