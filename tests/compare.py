@@ -2,9 +2,11 @@
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 TABLES = ("museum_objects", "curated_objects", "object_arrivals")
 
@@ -36,3 +38,11 @@ def duckdb_result(data_dir, sql):
     columns = [d[0] for d in rel.description]
     rows = Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
     return columns, rows
+
+
+def scale_folder(data_root, scale):
+    """The data folder of one scale; a test that needs a missing one is skipped."""
+    path = f"{data_root}/{scale}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables at {path}")
+    return path

@@ -12,6 +12,7 @@ from heritage_lake.operators.limits import cap_rows
 from heritage_lake.operators.ranking import approx_distinct_values, ranked_values, top_values
 from heritage_lake.plans import jobs
 from heritage_lake.plans.etl import curate
+from tests.compare import scale_folder
 
 
 def plan(df):
@@ -23,7 +24,7 @@ def plan(df):
 
 @pytest.fixture
 def sf(data_root):
-    return f"{data_root}/sf0.01"
+    return scale_folder(data_root, "sf0.01")
 
 
 def test_ranking_reads_one_column(spark, sf):

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from heritage_lake.plans.refresh import refresh_catalogue
 from heritage_lake.plans.reports import RANKING_REPORTS
 from heritage_lake.sources.csv import read_report
+from tests.compare import scale_folder
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_side_outputs_agree(spark, data_root, scratch, scale):
-    raw_path = f"{data_root}/{scale}/museum_objects.parquet"
+    raw_path = f"{scale_folder(data_root, scale)}/museum_objects.parquet"
     ranked = refresh_catalogue(spark, raw_path, scratch).collect()
     raw_rows = spark.read.parquet(raw_path).count()
     curated = spark.read.parquet(f"{scratch}/curated/curated.parquet")

@@ -3,6 +3,7 @@
 import pytest
 
 from heritage_lake.plans import jobs
+from tests.compare import scale_folder
 
 CURATED = [
     ("id", "bigint"), ("name", "string"), ("productionPlace", "string"), ("description", "string"),
@@ -59,5 +60,5 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("name", sorted(LAYOUTS))
 def test_layout(spark, data_root, name):
-    df = getattr(jobs, name)(spark, f"{data_root}/odd")
+    df = getattr(jobs, name)(spark, scale_folder(data_root, "odd"))
     assert df.dtypes == LAYOUTS[name]
