@@ -146,3 +146,19 @@ def test_paths_with_spaces(spark, scratch):
     assert sum(r.rows for r in manifest) == 12 and all(r.size_bytes > 0 for r in manifest)
     capped = cap_file_rows(spark.read.parquet(source), 4, F.col("name") != " ").collect()
     assert len(capped) == 4 and all(r.name == "x" for r in capped)
+
+
+def test_reports_replace_only_their_files(spark, scratch):
+    rows = [(f"M{i % 2}", "T", "P") for i in range(6)]
+    spark.createDataFrame(rows, "museum_name string, typology_name string, periodStr string") \
+        .write.parquet(f"{scratch}/in/curated.parquet")
+    out = f"{scratch}/out"
+    os.makedirs(out)
+    with open(f"{out}/notes.txt", "w", encoding="utf-8") as handle:
+        handle.write("kept")
+    run_reports(spark, f"{scratch}/in", out)
+    run_reports(spark, f"{scratch}/in", out)
+    assert sorted(os.listdir(out)) == ["notes.txt", "objects_by_period.csv", "summary.csv", "top_museums.csv",
+                                       "top_typologies.csv"]
+    assert read_report(spark, f"{out}/summary.csv", "rows bigint").first()["rows"] == 6
+    assert len(_csv_files(f"{out}/top_museums.csv")) == 1
