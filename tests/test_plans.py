@@ -73,3 +73,17 @@ def test_distinct_estimate_does_not_shuffle_keys(spark, sf):
 def test_no_python_in_plans(spark, sf, name):
     text = plan(getattr(jobs, name)(spark, sf))
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_file_cap_prunes_at_the_scan_without_shuffle(spark, sf):
+    from heritage_lake.operators.limits import cap_file_rows
+    raw = jobs.raw_catalogue(spark, sf)
+    capped = cap_file_rows(raw, 100, is_nonblank("name"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        capped.explain(mode="extended")
+    text = out.getvalue()
+    physical = text[text.index("== Physical Plan =="):]
+    assert "Exchange" not in physical
+    scan = next(line for line in physical.splitlines() if "FileScan parquet" in line)
+    assert "file_path" in scan and "DataFilters" in scan
