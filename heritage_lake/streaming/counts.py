@@ -42,6 +42,8 @@ def write_snapshots(aggregate: DataFrame, output_dir: str, available_now: bool =
     whole current result. The state store and offsets live in
     ``<output_dir>/_checkpoints``, so a restart resumes the counts instead of counting
     files again, and a batch that is run again after a failure writes the same snapshot.
+    The snapshot has one file per state partition, so the state partition count (see
+    :func:`museum_counts_stream`) also sets how many files each snapshot has.
     """
     target = snapshot_path(output_dir)
 
