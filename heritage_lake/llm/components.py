@@ -1,0 +1,35 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from heritage_lake.llm.tables import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links`` (a, b); a component is named by its smallest node.
+
+    Alternates two steps until nothing changes: every node passes its smallest neighbour
+    first to its larger, then to its smaller neighbours. The links of a hub are summed
+    before they are joined back, so no task holds a whole component.
+    """
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                   "components")
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = stored(large.where("a <> b").distinct(), "components")
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = (large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        small = stored(small, "components")
+        # Two equal link sets in a row are a fixed point: a star around each smallest node.
+        changed = small.exceptAll(edges).isEmpty() and edges.exceptAll(small).isEmpty()
+        edges = small
+        if changed:
+            break
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
