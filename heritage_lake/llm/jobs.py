@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritage_lake.llm.exact_dedup import exact_duplicates
+from heritage_lake.llm.licenses import license_summary, scan_licenses
 from heritage_lake.llm.line_dedup import remove_repeated_lines
 from heritage_lake.llm.mixing import mixing_rates
 from heritage_lake.llm.near_dedup import near_duplicates
+from heritage_lake.llm.neighbours import nearest
 from heritage_lake.llm.pieces import encode_pieces
 from heritage_lake.llm.quality import document_statistics, fit_quality, score_quality
+from heritage_lake.llm.sharding import edited_map, place_documents, read_map, sized_documents, slot_sizes, write_map
 from heritage_lake.llm.tables import read_table, stored
+from heritage_lake.llm.warc import normalise_archives, page_records, write_archives, write_index
+from heritage_lake.session import run_dir
 
 # A document is accepted from this probability of good quality on.
 ACCEPTED = 0.3
+SHARDS = 40
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
@@ -70,3 +76,33 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from the ``labels`` table."""
     return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence statements of every document."""
+    return license_summary(scan_licenses(read_table(spark, data_dir, "documents")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard out of :data:`SHARDS`, with near equal bytes in each, and its place there."""
+    sized = stored(sized_documents(read_table(spark, data_dir, "documents")), "shard-sizes")
+    path = run_dir(spark, "shard-map")
+    write_map(spark, edited_map({s: size for s, (size, _) in slot_sizes(sized).items()}, SHARDS), path, version=1)
+    return place_documents(sized, read_map(spark, path)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector of ``embeddings``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every page into web archives, normalises these, and returns the index read back from them."""
+    raw, archives = run_dir(spark, "warc-streams"), run_dir(spark, "warc-records")
+    write_archives(page_records(read_table(spark, data_dir, "pages")), raw)
+    normalise_archives(spark, raw, archives)
+    return write_index(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                                               "archive", "offset", "length", "intact")
