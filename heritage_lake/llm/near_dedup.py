@@ -213,8 +213,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "node", "registers", "bands")
     pairs = stored(likely_pairs(banded_groups(texts), similarity - MARGIN), "near-pairs")
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    bags = stored(shingle_sets(docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")),
-                  "near-bags")
+    # The number of texts to verify grows with the corpus, so their ids are merged in, never broadcast.
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted.hint("merge"), "node", "left_semi")
+    bags = stored(shingle_sets(texts), "near-bags")
     shared = F.size(F.array_intersect("x.bag", "y.bag"))
     links = (pairs.join(bags.alias("x"), F.col("a") == F.col("x.node")).join(bags.alias("y"), F.col("b") == F.col("y.node"))
              .where(shared >= similarity * (F.size("x.bag") + F.size("y.bag") - shared)).select("a", "b"))
