@@ -114,6 +114,8 @@ def license_rules() -> list[Rule]:
     for label, keyword, name in LICENSES:
         rules += [Rule(label, before + name + _VERSION + after, keyword, priority, weight)
                   for before, after, priority, weight in FORMS]
+        if " " in keyword:  # several words name a licence by themselves, one may be an everyday word
+            rules.append(Rule(label, name + _VERSION, keyword, 15, 0.7))
     return rules + STATEMENTS
 
 
