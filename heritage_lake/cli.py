@@ -10,7 +10,7 @@ import argparse
 import json
 import sys
 
-from heritage_lake.operators.limits import DEFAULT_CAP, DEFAULT_LIMITS
+from heritage_lake.operators.limits import DEFAULT_LIMITS
 from heritage_lake.session import build_session
 
 
@@ -24,7 +24,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
     manifest = jobs.add_parser("manifest", help="list the source files with sizes and rows, mark it ready")
     manifest.add_argument("--input", required=True, help="raw catalogue: a Parquet file or folder")
-    manifest.add_argument("--output", default="data/output/raw_parquet", help="raw-layer folder for the marker")
+    manifest.add_argument("--output", required=True, help="raw-layer folder for the marker")
 
     stream = jobs.add_parser("stream", help="append arriving raw files to a raw Parquet layer")
     stream.add_argument("--input_dir", required=True, help="folder where new Parquet files arrive")
@@ -36,14 +36,14 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     etl = jobs.add_parser("etl", help="raw catalogue to <output>/curated.parquet")
     etl.add_argument("--input", required=True, help="raw catalogue: a Parquet file or folder")
     etl.add_argument("--output", required=True, help="folder that receives curated.parquet")
-    etl.add_argument("--limit", type=int, default=DEFAULT_CAP, help="row cap after the filter; 0 means all")
+    etl.add_argument("--limit", type=int, default=0, help="row cap after the filter; 0 means all")
 
     reports = jobs.add_parser("reports", help="row count and rankings as CSV files")
     reports.add_argument("--input", required=True, help="curated.parquet or the folder that holds it")
     reports.add_argument("--outdir", required=True, help="folder for the report files")
 
     bench = jobs.add_parser("benchmark", help="row counts per limit as benchmark.csv")
-    bench.add_argument("--input", required=True, help="curated.parquet or the folder that holds it")
+    bench.add_argument("--input", required=True, help="a curated table or its folder, or a raw layer")
     bench.add_argument("--outdir", required=True, help="folder for benchmark.csv")
     bench.add_argument("--limits", type=_limits, default=list(DEFAULT_LIMITS), help="comma-separated limits")
     bench.add_argument("--column", default="museum_name", help="projected column")
@@ -59,8 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
     spark = build_session(f"heritage-lake-{args.job}")
     if args.job == "manifest":
-        from heritage_lake.sources.manifest import source_manifest, write_manifest
-        print(write_manifest(source_manifest(spark, args.input), args.output))
+        from heritage_lake.sources.manifest import mark_source
+        print(mark_source(spark, args.input, args.output))
     elif args.job == "stream":
         from heritage_lake.streaming.ingest import append_parquet, read_raw_stream, run_to_end
         from heritage_lake.plans.etl import curate
@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "benchmark":
         from heritage_lake.plans.reports import write_size_sweep
         from heritage_lake.sources.parquet import read_curated
-        write_size_sweep(read_curated(spark, args.input), args.outdir, args.limits, args.column)
+        write_size_sweep(read_curated(spark, args.input, any_columns=True), args.outdir, args.limits, args.column)
         print(args.outdir)
     elif args.job == "refresh":
         from heritage_lake.plans.refresh import refresh_catalogue

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heritage_lake.operators.counting import row_count
+from heritage_lake.session import run_dir
 
 # Row cap of a quick curated extract; 0 means no cap.
 DEFAULT_CAP = 200_000
@@ -15,43 +16,13 @@ DEFAULT_CAP = 200_000
 # Limits of the size benchmark.
 DEFAULT_LIMITS = (50_000, 100_000, 200_000)
 
-_PART = "__cap_partition"
-_POS = "__cap_position"
-
-
-def partition_row_counts(df: DataFrame) -> list[tuple[int, int]]:
-    """``(partition id, rows)`` for every non-empty partition of ``df``.
-
-    The result has one small row per input partition (file split), never per data row.
-    """
-    counts = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
-    return [(row["partition"], row["rows"]) for row in counts.collect()]
-
-
-def cap_cutoff(partition_counts: Iterable[tuple[int, int]], n: int) -> tuple[int, int] | None:
-    """Where a cap of ``n`` rows ends: ``(partition, rows kept in it)``; None when all rows fit.
-
-    Partitions are taken whole in id order until the one that crosses ``n``.
-    """
-    taken = 0
-    for partition, rows in sorted(partition_counts):
-        if taken + rows > n:
-            return partition, n - taken
-        taken += rows
-    return None
-
-
-def cap_rows(df: DataFrame, n: int = DEFAULT_CAP, order_by: Sequence[str | Column] | None = None,
-             partition_counts: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+def cap_rows(df: DataFrame, n: int = DEFAULT_CAP, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """Keep exactly ``min(n, rows)`` rows of ``df``, unchanged; ``n = 0`` keeps all.
 
-    Without ``order_by`` the rows are any rows, not a sample: whole partitions in id
-    order, then the first rows of the partition that crosses ``n``. Each task filters
-    its own split, so the capped table is written by as many tasks as the input has
-    and no row passes through a single-partition exchange, whatever ``n`` is. The
-    per-partition counts cost one action (or come from the caller, who may have
-    counted them anyway); the positions must be taken from the same deterministic
-    split of the input, as a file scan followed by narrow operators gives.
+    Without ``order_by`` the rows are any rows, not a sample. They are written once to the
+    shared folder and capped there by file (:func:`cap_file_rows`): another run of the same
+    plan may deal rows to other partitions, but stored files stay as they are. A
+    DataFrame read straight from files needs no copy; use :func:`cap_file_rows` for it.
 
     With ``order_by`` the first ``n`` rows in that order are kept (a top-n sort).
     """
@@ -61,16 +32,9 @@ def cap_rows(df: DataFrame, n: int = DEFAULT_CAP, order_by: Sequence[str | Colum
         return df
     if order_by:
         return df.orderBy(*order_by).limit(n)
-    counts = partition_row_counts(df) if partition_counts is None else partition_counts
-    cutoff = cap_cutoff(counts, n)
-    if cutoff is None:
-        return df
-    last, remainder = cutoff
-    partition = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), 33)
-    indexed = df.withColumns({_PART: partition, _POS: position})
-    keep = (F.col(_PART) < last) | ((F.col(_PART) == last) & (F.col(_POS) < remainder))
-    return indexed.where(keep).drop(_PART, _POS)
+    path = run_dir(df.sparkSession, "capped")
+    df.write.parquet(path)
+    return cap_file_rows(df.sparkSession.read.schema(df.schema).parquet(path), n)
 
 
 def _file() -> Column:
@@ -86,16 +50,39 @@ def _row() -> Column:
 POSITION_BUCKETS = 1024
 
 
-def file_row_counts(scan: DataFrame, passing: Column | None = None) -> list[tuple[str, int, int]]:
-    """``(file path, rows, passing rows)`` for every non-empty file of a file scan.
+# Files are counted in at most this many ranges of file paths.
+PATH_RANGES = 256
 
-    One small row per file, never per data row: the same order of metadata that the
-    file index of the scan already keeps on the driver. ``passing`` defaults to every
-    row. The counts come from one aggregation, partial in each task.
+
+def file_row_counts(scan: DataFrame, passing: Column | None = None) -> DataFrame:
+    """``range, file, rows, kept`` for every non-empty file of a file scan, stored in the shared folder.
+
+    ``kept`` counts the rows that are ``passing``, by default all. ``range`` numbers
+    ascending ranges of file paths, so that the driver needs to see one sum per range
+    and never one row per file.
     """
     kept = F.count_if(passing) if passing is not None else F.count(F.lit(1))
     counts = scan.groupBy(_file().alias("file")).agg(F.count(F.lit(1)).alias("rows"), kept.alias("kept"))
-    return [(row["file"], row["rows"], row["kept"]) for row in counts.collect()]
+    path = run_dir(scan.sparkSession, "file-counts")
+    (counts.repartitionByRange(PATH_RANGES, "file").select(F.spark_partition_id().alias("range"), "*")
+     .write.parquet(path))
+    return scan.sparkSession.read.parquet(path)
+
+
+def _last_file(counts: DataFrame, n: int) -> tuple[str, int, int] | None:
+    """``(path, rows, passing rows to keep)`` of the file in which the ``n``-th passing row lies.
+
+    None when no more than ``n`` rows pass. Of the files, only one row reaches the driver.
+    """
+    taken = 0
+    for row in sorted(counts.groupBy("range").agg(F.sum("kept").alias("kept")).collect()):
+        if taken + row["kept"] > n:
+            running = F.sum("kept").over(Window.partitionBy("range").orderBy("file"))
+            last = (counts.where(F.col("range") == row["range"]).withColumn("running", running)
+                    .where(F.col("running") > n - taken).orderBy("file").first())
+            return last["file"], last["rows"], n - taken - (last["running"] - last["kept"])
+        taken += row["kept"]
+    return None
 
 
 def _position_bound(scan: DataFrame, passing: Column | None, path: str, rows: int, need: int) -> int:
@@ -122,7 +109,7 @@ def _position_bound(scan: DataFrame, passing: Column | None, path: str, rows: in
 
 
 def cap_file_rows(scan: DataFrame, n: int = DEFAULT_CAP, passing: Column | None = None,
-                  file_counts: Iterable[tuple[str, int, int]] | None = None) -> DataFrame:
+                  file_counts: DataFrame | None = None) -> DataFrame:
     """The first ``min(n, passing rows)`` passing rows of a Parquet scan, in file order.
 
     For DataFrames read straight from Parquet files. Rows are ordered by file path,
@@ -140,18 +127,15 @@ def cap_file_rows(scan: DataFrame, n: int = DEFAULT_CAP, passing: Column | None
     kept = scan if passing is None else scan.where(passing)
     if n == 0:
         return kept
-    counts = file_row_counts(scan, passing) if file_counts is None else file_counts
-    taken = 0
-    for path, rows, passing_rows in sorted(counts):
-        if taken + passing_rows > n:
-            need = n - taken
-            if need == 0:
-                return kept.where(_file() < path)
-            bound = _position_bound(scan, passing, path, rows, need)
-            # The plain path bound is what prunes files; the position term cannot.
-            return kept.where(_file() <= path).where((_file() < path) | (_row() < bound))
-        taken += passing_rows
-    return kept
+    last = _last_file(file_row_counts(scan, passing) if file_counts is None else file_counts, n)
+    if last is None:
+        return kept
+    path, rows, need = last
+    if need == 0:
+        return kept.where(_file() < path)
+    bound = _position_bound(scan, passing, path, rows, need)
+    # The plain path bound is what prunes files; the position term cannot.
+    return kept.where(_file() <= path).where((_file() < path) | (_row() < bound))
 
 
 def top_k(counts: DataFrame, by: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -191,11 +175,15 @@ def size_sweep(df: DataFrame, limits: Sequence[int] = DEFAULT_LIMITS,
 
     One count serves every limit; the limits become rows by exploding a literal array.
     """
+    return sweep_of_count(df.select(column).agg(F.count(F.lit(1)).alias("rows")), limits)
+
+
+def sweep_of_count(counted: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """The benchmark's rows from a one-row count ``rows``."""
     if not limits:
         raise ValueError("give at least one limit")
     if any(limit < 0 for limit in limits):
         raise ValueError("limits must not be negative")
-    counted = df.select(column).agg(F.count(F.lit(1)).alias("rows"))
     swept = counted.select(F.explode(F.array(*[F.lit(int(x)).cast("bigint") for x in limits])).alias("limit"),
                            "rows")
     return swept.select("limit", "rows", F.least(F.col("limit"), F.col("rows")).alias("rows_limited"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,11 +75,6 @@ def ranked_values(df: DataFrame, ks: Mapping[str, int] = REPORT_KEYS,
     counted = value_distributions(df, list(ks), name)
     order = Window.partitionBy("dimension").orderBy(F.desc(name), F.asc("value"))
     largest = max(ks.values())
-    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if largest > threshold:
-        tops = [top_k(counted.where(F.col("dimension") == key), name, k, tie_break=["value"])
-                for key, k in ks.items()]
-        return reduce(DataFrame.unionByName, tops).withColumn("rank", F.row_number().over(order))
     ranked = counted.withColumn("rank", F.row_number().over(order))
     own_k = F.create_map(*[x for key, k in ks.items() for x in (F.lit(key), F.lit(k))])[F.col("dimension")]
     return ranked.where(F.col("rank") <= largest).where(F.col("rank") <= own_k)

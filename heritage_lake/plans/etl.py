@@ -5,18 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heritage_lake.functions.text import is_nonblank
 from heritage_lake.operators.counting import NoCleanRowsError, require_rows
-from heritage_lake.operators.limits import DEFAULT_CAP, cap_file_rows, cap_rows, file_row_counts
+from heritage_lake.operators.limits import cap_file_rows, file_row_counts
 from heritage_lake.operators.projection import to_curated
 from heritage_lake.sources.parquet import WriteCheck, read_raw, write_checked
 
 
-class WriteCheckError(RuntimeError):
-    """Raised when the curated table read back differs from what was written."""
-
-
 @dataclass(frozen=True)
 class EtlResult:
     """Row accounting of one ETL run and the check of its output."""
@@ -33,12 +30,13 @@ def curate(raw: DataFrame, limit: int = 0) -> DataFrame:
     """Rows with a non-blank ``name``, flattened to the 33 curated columns, capped at ``limit``.
 
     ``limit = 0`` keeps every row; repeated rows and ids are kept as they occur. The
-    filter and projection are narrow, so an uncapped curation has no shuffle.
+    filter and projection are narrow, so an uncapped curation has no shuffle. A cap
+    needs a ``raw`` read straight from files.
     """
-    return cap_rows(to_curated(raw.where(is_nonblank("name"))), limit)
+    return to_curated(cap_file_rows(raw, limit, is_nonblank("name")))
 
 
-def run_etl(spark: SparkSession, input_path: str, output_dir: str, limit: int = DEFAULT_CAP) -> EtlResult:
+def run_etl(spark: SparkSession, input_path: str, output_dir: str, limit: int = 0) -> EtlResult:
     """Curate the raw catalogue at ``input_path`` into ``<output_dir>/curated.parquet``.
 
     Steps: read (a missing input fails); count the rows that pass the name test over
@@ -56,14 +54,9 @@ def run_etl(spark: SparkSession, input_path: str, output_dir: str, limit: int =
         curated = to_curated(raw.where(named))
     else:
         counts = file_row_counts(raw, named)
-        rows_clean = sum(kept for _, _, kept in counts)
+        rows_clean = counts.agg(F.sum("kept")).first()[0] or 0
         if rows_clean == 0:
             raise NoCleanRowsError("no row has a non-blank name; nothing was written")
         curated = to_curated(cap_file_rows(raw, limit, named, counts))
-    check = write_checked(curated, output_dir)
-    expected = rows_clean if limit == 0 else min(limit, rows_clean)
-    if not check.ok or check.rows_written != expected:
-        raise WriteCheckError(
-            f"curated output check failed: expected {expected} rows, gave {check.rows_expected}, "
-            f"read back {check.rows_written}, schema ok: {check.schema_ok}")
+    check = write_checked(curated, output_dir, expected=rows_clean if limit == 0 else min(limit, rows_clean))
     return EtlResult(rows_clean, check)

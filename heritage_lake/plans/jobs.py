@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heritage_lake.operators.counting import count_clean, curation_counts, require_rows, row_count, value_counts
 from heritage_lake.operators.limits import (
@@ -24,6 +25,7 @@ from heritage_lake.operators.limits import (
     size_sweep,
     top_k,
 )
+from heritage_lake.operators.latest import latest_records
 from heritage_lake.operators.profiling import schema_profile
 from heritage_lake.operators.projection import flatten_structs, project_rename
 from heritage_lake.operators.ranking import (
@@ -39,10 +41,10 @@ from heritage_lake.operators.ranking import (
 from heritage_lake.functions.text import is_blank, is_nonblank
 from heritage_lake.plans.etl import curate, run_etl
 from heritage_lake.plans.refresh import refresh_catalogue
-from heritage_lake.plans.reports import RANKING_REPORTS, run_reports, write_reports
+from heritage_lake.plans.reports import RANKING_REPORTS, SUMMARY_REPORT, run_reports, write_reports
 from heritage_lake.session import run_dir
 from heritage_lake.sources.csv import read_report, report_path, write_report
-from heritage_lake.sources.manifest import MANIFEST_DATASET, source_manifest, write_manifest
+from heritage_lake.sources.manifest import MANIFEST_DATASET, mark_source
 from heritage_lake.sources.parquet import read_curated, read_raw, verify_write, write_checked
 from heritage_lake.streaming.counts import museum_counts_stream, snapshot_path
 from heritage_lake.streaming.ingest import curate_stream, infer_arrival_schema, ingest_stream, run_to_end
@@ -51,8 +53,8 @@ RAW_TABLE = "museum_objects"
 CURATED_TABLE = "curated_objects"
 ARRIVALS_TABLE = "object_arrivals"
 
-# Longest wait for a bounded streaming run before it is stopped and reported.
-STREAM_TIMEOUT_SECONDS = 3600
+# Museum names are few beside the records, so the running counts need few state partitions.
+STATE_PARTITIONS = 16
 
 
 def folder(data_dir: str | os.PathLike) -> str:
@@ -87,7 +89,7 @@ def curated_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of the raw source (file, size, rows), written with its ready marker."""
     raw_layer = run_dir(spark, "raw_layer")
-    write_manifest(source_manifest(spark, table_path(data_dir, RAW_TABLE)), raw_layer)
+    mark_source(spark, table_path(data_dir, RAW_TABLE), raw_layer)
     return spark.read.parquet(f"{raw_layer}/{MANIFEST_DATASET}")
 
 
@@ -257,7 +259,7 @@ def curate_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """ETL without a cap, then the report CSVs over the curated output."""
     out = run_dir(spark, "curate_and_report")
     etl = run_etl(spark, table_path(data_dir, RAW_TABLE), f"{out}/curated", limit=0)
-    return write_reports(read_curated(spark, etl.path), f"{out}/reports")
+    return write_reports(read_curated(spark, etl.path), f"{out}/reports", rows=etl.check.rows_written)
 
 
 def refresh_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,58 +272,69 @@ def rank_catalogue(raw: DataFrame) -> DataFrame:
     return ranked_values(curate(raw), REPORT_KEYS)
 
 
-# Streams over the arrivals table. The data folder is watched for files with the
-# arrivals table's name, and each job runs the stream until the files present are done.
+def latest_catalogue_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every raw record, exact copies and older versions removed."""
+    return latest_records(_raw(spark, data_dir))
 
-def _arrivals_glob() -> str:
-    return f"{ARRIVALS_TABLE}.parquet"
+
+def report_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``report, text``: the four report files of the official catalogue, as written."""
+    out = run_dir(spark, "report_texts")
+    run_reports(spark, table_path(data_dir, "official_objects"), out)
+    names = [SUMMARY_REPORT, *RANKING_REPORTS.values()]
+    files = spark.read.option("wholetext", "true").text([report_path(out, name) for name in names])
+    report = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.csv)/[^/]*$", 1)
+    return files.select(report.alias("report"), F.col("value").alias("text"))
+
+
+# Streams over the arrivals table. The arrivals table is watched for files,
+# and each job runs the stream until the files present are done.
+
+def _arrivals(data_dir: str) -> str:
+    """A path pattern for the arrivals table that fits a single file as well as a folder of files."""
+    return f"{folder(data_dir)}/{ARRIVALS_TABLE}.parque[t]"
 
 
 def arrivals_stream_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrived row, streamed with the declared arrivals schema into a Parquet sink."""
-    schema = infer_arrival_schema(spark, folder(data_dir), _arrivals_glob())
+    schema = infer_arrival_schema(spark, _arrivals(data_dir))
     out = run_dir(spark, "arrivals_source")
-    run_to_end(ingest_stream(spark, folder(data_dir), out, schema, _arrivals_glob(), available_now=True),
-               STREAM_TIMEOUT_SECONDS)
+    run_to_end(ingest_stream(spark, _arrivals(data_dir), out, schema, available_now=True))
     return spark.read.parquet(out)
 
 
 def ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived files appended unchanged to a checkpointed raw layer; returns that layer."""
     out = run_dir(spark, "raw_stream")
-    run_to_end(ingest_stream(spark, folder(data_dir), out, None, _arrivals_glob(), available_now=True),
-               STREAM_TIMEOUT_SECONDS)
+    run_to_end(ingest_stream(spark, _arrivals(data_dir), out, available_now=True))
     return spark.read.parquet(out)
 
 
 def curate_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived files curated micro-batch by micro-batch into an appended curated layer."""
     out = run_dir(spark, "curated_stream")
-    run_to_end(curate_stream(spark, folder(data_dir), out, None, _arrivals_glob(), available_now=True),
-               STREAM_TIMEOUT_SECONDS)
+    run_to_end(curate_stream(spark, _arrivals(data_dir), out, available_now=True))
     return spark.read.parquet(out)
 
 
 def arrival_museum_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running object counts per museum name over the arrived records."""
     out = run_dir(spark, "museum_counts")
-    run_to_end(museum_counts_stream(spark, folder(data_dir), out, None, _arrivals_glob(), available_now=True),
-               STREAM_TIMEOUT_SECONDS)
+    run_to_end(museum_counts_stream(spark, _arrivals(data_dir), out, available_now=True, state_partitions=STATE_PARTITIONS))
     return spark.read.parquet(snapshot_path(out))
 
 
 def arrival_top_museums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live top-20 museums by object count over the arrived records."""
     out = run_dir(spark, "top_museums_stream")
-    run_to_end(museum_counts_stream(spark, folder(data_dir), out, None, _arrivals_glob(), available_now=True,
-                                    k=REPORT_KEYS["museum_name"]), STREAM_TIMEOUT_SECONDS)
+    run_to_end(museum_counts_stream(spark, _arrivals(data_dir), out, available_now=True, state_partitions=STATE_PARTITIONS,
+                                    k=REPORT_KEYS["museum_name"]))
     return spark.read.parquet(snapshot_path(out))
 
 
 def ingest_then_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the arrived files into a raw layer, then run the batch ETL on it."""
     out = run_dir(spark, "stream_then_curate")
-    run_to_end(ingest_stream(spark, folder(data_dir), f"{out}/raw", None, _arrivals_glob(), available_now=True),
-               STREAM_TIMEOUT_SECONDS)
+    run_to_end(ingest_stream(spark, _arrivals(data_dir), f"{out}/raw", available_now=True))
     etl = run_etl(spark, f"{out}/raw", f"{out}/curated", limit=0)
     return spark.read.parquet(etl.path)

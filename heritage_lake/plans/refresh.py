@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heritage_lake.operators.limits import DEFAULT_LIMITS
 from heritage_lake.plans.etl import run_etl
 from heritage_lake.plans.reports import write_reports
-from heritage_lake.sources.manifest import source_manifest, write_manifest
+from heritage_lake.sources.manifest import mark_source
 from heritage_lake.sources.parquet import read_curated
 
 
@@ -24,7 +24,7 @@ def refresh_catalogue(spark: SparkSession, raw_path: str, output_dir: str, limit
     with the same curated rows.
     """
     base = output_dir.rstrip("/")
-    write_manifest(source_manifest(spark, raw_path), f"{base}/raw")
+    mark_source(spark, raw_path, f"{base}/raw")
     etl = run_etl(spark, raw_path, f"{base}/curated", limit)
     curated = read_curated(spark, etl.path)
-    return write_reports(curated, f"{base}/reports", limits=limits)
+    return write_reports(curated, f"{base}/reports", limits=limits, rows=etl.check.rows_written)

@@ -7,9 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from heritage_lake.operators.counting import row_count
-from heritage_lake.operators.limits import DEFAULT_LIMITS, size_sweep
+from heritage_lake.operators.limits import DEFAULT_LIMITS, size_sweep, sweep_of_count
 from heritage_lake.operators.ranking import REPORT_KEYS, dimension_report, ranked_values
-from heritage_lake.session import run_dir
 from heritage_lake.sources.csv import report_path, write_report, write_reports_together
 from heritage_lake.sources.parquet import read_curated
 
@@ -24,25 +23,27 @@ BENCHMARK_REPORT = "benchmark"
 
 
 def write_reports(curated: DataFrame, outdir: str, ks: Mapping[str, int] = REPORT_KEYS,
-                  limits: Sequence[int] | None = None) -> DataFrame:
+                  limits: Sequence[int] | None = None, rows: int | None = None) -> DataFrame:
     """Write ``summary.csv`` and one ranking CSV per key; return the long-form rankings.
 
     The rankings of all keys come from one scan of the key columns. Their result, at
-    most the sum of the k values in rows, is written once as a Parquet table in the
-    shared folder, so the CSV writes and the caller read it without scanning the
+    most the sum of the k values in rows, is written once as ``<outdir>/_rankings``, so the CSV writes and the caller read it without scanning the
     table again and without recomputing it after an executor is lost. With
     ``limits``, the size benchmark is written as ``benchmark.csv`` too. The report
-    files are written as concurrent jobs; only they are replaced in ``outdir``.
+    files are written as concurrent jobs; only they are replaced in ``outdir``. A caller
+    that has counted the table gives ``rows``, and it is not counted again.
     """
     spark = curated.sparkSession
-    stored = run_dir(spark, "rankings")
-    ranked_values(curated, ks).write.parquet(stored)
+    stored = f"{outdir.rstrip('/')}/_rankings"
+    ranked_values(curated, ks).write.mode("overwrite").parquet(stored)
     ranked = spark.read.parquet(stored)
-    reports = [(row_count(curated), report_path(outdir, SUMMARY_REPORT))]
+    counted = row_count(curated) if rows is None else spark.createDataFrame([(rows,)], "rows bigint")
+    reports = [(counted, report_path(outdir, SUMMARY_REPORT))]
     reports += [(dimension_report(ranked, key), report_path(outdir, RANKING_REPORTS.get(key, f"top_{key}")))
                 for key in ks]
     if limits is not None:
-        reports.append((size_sweep(curated, limits), report_path(outdir, BENCHMARK_REPORT)))
+        sweep = size_sweep(curated, limits) if rows is None else sweep_of_count(counted, limits)
+        reports.append((sweep, report_path(outdir, BENCHMARK_REPORT)))
     write_reports_together(reports)
     return ranked
 

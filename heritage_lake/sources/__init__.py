@@ -8,7 +8,6 @@ from heritage_lake.sources.parquet import (
     curated_path,
     read_curated,
     read_raw,
-    resolve_curated,
     same_columns,
     verify_write,
     write_checked,
@@ -17,6 +16,6 @@ from heritage_lake.sources.parquet import (
 
 __all__ = [
     "CSV_OPTIONS", "CURATED_DATASET", "curated_path", "read_curated", "read_raw", "read_report",
-    "report_path", "resolve_curated", "same_columns", "source_manifest", "verify_write",
+    "report_path", "same_columns", "source_manifest", "verify_write",
     "write_checked", "write_curated", "write_manifest", "write_report", "WriteCheck",
 ]

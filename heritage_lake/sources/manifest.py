@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from heritage_lake.sources.swap import set_aside
+
 MANIFEST_DATASET = "_manifest"
 READY_MARKER = "_SUCCESS"
 
@@ -18,7 +20,8 @@ def source_manifest(spark: SparkSession, path: str) -> DataFrame:
     every file is opened and unreadable Parquet fails. The two sides meet on the
     file's URI as Spark reports it, and a file with no rows gets 0. Both sides hold
     one row per file, so the join stays small whatever the data size.
-    A missing path or a dataset without data files raises ``FileNotFoundError``.
+    A missing path or a dataset without data files raises ``FileNotFoundError``, a file
+    of zero bytes ``ValueError``.
     """
     try:
         listing = spark.read.format("binaryFile").load(path)
@@ -30,6 +33,11 @@ def source_manifest(spark: SparkSession, path: str) -> DataFrame:
         if condition == "UNABLE_TO_INFER_SCHEMA":
             raise FileNotFoundError(f"no data files in {path}") from error
         raise
+    # The listing leaves out files of no bytes, which a broken upload may have left.
+    found = len(data._jdf.inputFiles())
+    listed = listing.select("path").count()
+    if found != listed:
+        raise ValueError(f"{found - listed} data files in {path} are empty (0 bytes)")
     files = listing.select(F.col("_metadata.file_path").alias("file_path"),
                            F.col("length").alias("size_bytes"))
     rows = (data.select(F.col("_metadata.file_path").alias("file_path"))
@@ -56,6 +64,15 @@ def write_manifest(manifest: DataFrame, output_dir: str) -> str:
     return target
 
 
+def mark_source(spark: SparkSession, path: str, output_dir: str) -> str:
+    """Check the source at ``path`` and mark it ready in ``output_dir``; returns the manifest's path.
+
+    An earlier ready marker is set aside first, so a failed check leaves none.
+    """
+    set_aside(spark, f"{output_dir.rstrip('/')}/{READY_MARKER}")
+    return write_manifest(source_manifest(spark, path), output_dir)
+
+
 def _write_marker(spark: SparkSession, path: str, text: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from heritage_lake.operators.projection import CURATED_NAMES
+from heritage_lake.sources.swap import staging_path, swap_in
+
 CURATED_DATASET = "curated.parquet"
 
 
@@ -33,36 +36,37 @@ def curated_path(output_dir: str) -> str:
     return f"{output_dir.rstrip('/')}/{CURATED_DATASET}"
 
 
-def resolve_curated(path: str) -> str:
-    """The curated dataset for ``path``: itself when its name ends in ``.parquet``,
-    otherwise ``<path>/curated.parquet``."""
-    return path if path.rstrip("/").endswith(".parquet") else curated_path(path)
-
-
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
+def read_curated(spark: SparkSession, path: str, any_columns: bool = False) -> DataFrame:
     """The curated table, given its own path or the folder that holds ``curated.parquet``.
 
-    A folder is read through its ``curated.parquet``, so sibling files and datasets
-    add no rows. A missing path, or a folder without the table, raises
-    ``FileNotFoundError``.
+    ``<path>/curated.parquet`` is read where it exists, so its sibling files add no rows.
+    Otherwise ``path`` is the dataset itself; unless its name ends in ``.parquet`` it must hold the
+    curated columns unless ``any_columns`` is set (as for a raw layer). Anything else
+    raises ``FileNotFoundError``.
     """
-    target = resolve_curated(path)
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException as error:
-        if _missing_path(error):
-            raise FileNotFoundError(f"curated table not found: {target}") from error
-        raise
+    for target in (curated_path(path), path):
+        try:
+            table = spark.read.parquet(target)
+        except AnalysisException as error:
+            if (error.getCondition() or "") in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                continue
+            raise
+        named = target != path or path.rstrip("/").endswith(".parquet")
+        if any_columns or named or set(CURATED_NAMES) <= set(table.columns):
+            return table
+    raise FileNotFoundError(f"curated table not found: {path}")
 
 
 def write_curated(df: DataFrame, output_dir: str) -> str:
     """Write ``df`` to ``<output_dir>/curated.parquet`` and return that path.
 
-    Only that dataset is replaced; other files in ``output_dir`` stay. Folders are
-    created as needed. Each task writes its own file: the write is not coalesced.
+    The table is written beside its place and moved there when complete; an earlier one
+    goes to ``<output_dir>/_replaced``. A failed write leaves the earlier table as it was.
     """
     target = curated_path(output_dir)
-    df.write.mode("overwrite").parquet(target)
+    staged = staging_path(target)
+    df.write.parquet(staged)
+    swap_in(df.sparkSession, staged, target)
     return target
 
 
@@ -89,24 +93,30 @@ class WriteCheck:
         return self.schema_ok and self.rows_expected == self.rows_written
 
 
-def write_checked(df: DataFrame, output_dir: str) -> WriteCheck:
-    """Write ``df`` as ``<output_dir>/curated.parquet``, read it back and compare.
+class WriteCheckError(RuntimeError):
+    """Raised when a table read back differs from what was written."""
+
+
+def write_checked(df: DataFrame, output_dir: str, expected: int | None = None) -> WriteCheck:
+    """Write ``df`` as ``<output_dir>/curated.parquet`` after reading the new data back and comparing.
 
     The rows given to the write are counted while writing (an observed metric), so
-    the input is scanned once; the read-back count needs only row-group metadata.
-    A missing output raises ``FileNotFoundError``.
+    the input is scanned once; the read-back count needs only row-group metadata. Rows
+    or schema that differ, or a count other than ``expected``, raise
+    ``WriteCheckError`` and leave an earlier table in its place.
     """
+    spark, target = df.sparkSession, curated_path(output_dir)
+    staged = staging_path(target)
     observation = Observation("rows_given")
-    target = write_curated(df.observe(observation, F.count(F.lit(1)).alias("rows")), output_dir)
-    rows_expected = observation.get["rows"]
-    try:
-        written = df.sparkSession.read.parquet(target)
-    except AnalysisException as error:
-        if _missing_path(error):
-            raise FileNotFoundError(f"the write left no dataset at {target}") from error
-        raise
-    rows_written = written.count()
-    return WriteCheck(target, rows_expected, rows_written, same_columns(df.schema, written.schema))
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+    written = spark.read.parquet(staged)
+    check = WriteCheck(target, observation.get["rows"], written.count(), same_columns(df.schema, written.schema))
+    if not check.ok or expected not in (None, check.rows_written):
+        raise WriteCheckError(
+            f"curated output check failed: expected {check.rows_expected if expected is None else expected} rows, "
+            f"gave {check.rows_expected}, read back {check.rows_written}, schema ok: {check.schema_ok}")
+    swap_in(spark, staged, target)
+    return check
 
 
 def verify_write(df: DataFrame, output_dir: str) -> DataFrame:

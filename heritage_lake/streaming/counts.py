@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from heritage_lake.functions.text import is_nonblank
+from heritage_lake.sources.swap import delete_own, staging_path, swap_in
 from heritage_lake.streaming.ingest import checkpoint_path, read_raw_stream, start_trigger
 
 SNAPSHOT = "snapshot"
@@ -42,13 +43,22 @@ def write_snapshots(aggregate: DataFrame, output_dir: str, available_now: bool =
     whole current result. The state store and offsets live in
     ``<output_dir>/_checkpoints``, so a restart resumes the counts instead of counting
     files again, and a batch that is run again after a failure writes the same snapshot.
+    A snapshot takes its place when it is complete; one of an earlier run is kept in
+    ``<output_dir>/_replaced``.
     The snapshot has one file per state partition, so the state partition count (see
     :func:`museum_counts_stream`) also sets how many files each snapshot has.
     """
     target = snapshot_path(output_dir)
 
+    own = []  # the snapshot that this run has put in place, if any
+
     def replace_snapshot(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        staged = staging_path(target)
+        batch.write.parquet(staged)
+        earlier = swap_in(batch.sparkSession, staged, target)
+        if earlier and own:
+            delete_own(batch.sparkSession, earlier)
+        own[:] = [target]
 
     aggregate.sparkSession.conf.set("spark.sql.session.timeZone", "UTC")
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(replace_snapshot)
@@ -70,7 +80,10 @@ def museum_counts_stream(spark: SparkSession, input_dir: str, output_dir: str,
     number or leave it unset.
     """
     if state_partitions:
-        spark = spark.newSession()
+        settings, spark = spark.conf.getAll, spark.newSession()
+        for key, value in settings.items():
+            if spark.conf.isModifiable(key):
+                spark.conf.set(key, value)
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     counts = museum_counts(read_raw_stream(spark, input_dir, schema, path_glob, max_files_per_trigger))
     return write_snapshots(counts if k is None else top_museum_counts(counts, k), output_dir, available_now)

@@ -11,6 +11,9 @@ from heritage_lake.plans.etl import curate
 
 CHECKPOINTS = "_checkpoints"
 
+# Spark forgets seen files, and passes over new ones, that are this much older than the newest.
+MAX_FILE_AGE = "36500d"
+
 
 def checkpoint_path(output_dir: str) -> str:
     """Progress of a stream is kept inside its output folder, so the two never part."""
@@ -43,11 +46,12 @@ def read_raw_stream(spark: SparkSession, input_dir: str, schema: StructType | No
     again. Names starting with ``_`` or ``.`` are not data. By default there is no
     rate limit: each micro-batch takes all new files. ``max_files_per_trigger`` bounds
     a micro-batch when a large backlog must be worked off in steps. ``path_glob``
-    narrows the file names.
+    narrows the file names. A file's modification time plays no part; in return, the
+    stream's record of seen files grows with every file that ever arrived.
     """
     if schema is None:
         schema = infer_arrival_schema(spark, input_dir, path_glob)
-    reader = spark.readStream.format("parquet").schema(schema)
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:

@@ -20,7 +20,7 @@ def test_cli_jobs(spark, scratch):
     assert main(["benchmark", "--input", f"{scratch}/curated", "--outdir", f"{scratch}/reports",
                  "--limits", "0,5,100"]) == 0
     assert sorted(os.listdir(f"{scratch}/reports")) == [
-        "benchmark.csv", "objects_by_period.csv", "summary.csv", "top_museums.csv", "top_typologies.csv"]
+        "_rankings", "benchmark.csv", "objects_by_period.csv", "summary.csv", "top_museums.csv", "top_typologies.csv"]
     assert main(["refresh", "--input", raw, "--output", f"{scratch}/all"]) == 0
     assert sorted(os.listdir(f"{scratch}/all")) == ["curated", "raw", "reports"]
     os.makedirs(f"{scratch}/inbox")

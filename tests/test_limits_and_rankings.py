@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from heritage_lake.operators.limits import (
     bounded_count,
-    cap_cutoff,
     cap_file_rows,
     cap_rows,
     count_then_limit,
-    partition_row_counts,
+    file_row_counts,
     size_sweep,
     top_k,
 )
@@ -34,10 +33,21 @@ def _spread(spark, scratch, n_files=5, rows_per_file=40):
     return spark.read.option("maxPartitionBytes", 1).parquet(path)
 
 
-def test_cutoff():
-    assert cap_cutoff([(1, 5), (0, 5)], 7) == (1, 2)
-    assert cap_cutoff([(0, 5), (1, 5)], 10) is None
-    assert cap_cutoff([(0, 5), (1, 5)], 5) == (1, 0)
+def test_cap_after_a_shuffle(spark):
+    df = spark.range(3000).selectExpr("id", "id % 900 as k", "repeat('x', 200) as wide")
+    for shuffled in (df.repartition("id"), df.groupBy("k").count(), df.select("k").distinct()):
+        rows = shuffled.count()
+        for n in (1, 777, rows - 1, rows, rows + 5):
+            assert cap_rows(shuffled, n).count() == min(n, rows)
+
+
+def test_file_counts_reach_the_driver_as_one_sum_per_range(spark, scratch):
+    df = _spread(spark, scratch, n_files=40, rows_per_file=5)
+    counts = file_row_counts(df)
+    assert counts.count() == 40 and counts.agg(F.sum("rows")).first()[0] == 200
+    assert counts.select("range").distinct().count() <= 256
+    bounds = counts.groupBy("range").agg(F.min("file"), F.max("file")).orderBy("range").collect()
+    assert all(a[2] < b[1] for a, b in zip(bounds, bounds[1:]))
 
 
 @pytest.mark.parametrize("n", [1, 39, 40, 41, 123, 199, 200, 500])
@@ -55,7 +65,7 @@ def test_cap_takes_exactly_n_rows_over_partitions(spark, scratch, n):
 def test_cap_after_a_filter_counts_passing_rows(spark, scratch):
     df = _spread(spark, scratch).where("odd")
     total = df.count()
-    got = cap_rows(df, total - 3, partition_counts=partition_row_counts(df)).collect()
+    got = cap_rows(df, total - 3).collect()
     assert len(got) == total - 3 and all(r.odd for r in got)
 
 

@@ -8,7 +8,6 @@ import pytest
 
 from heritage_lake.functions.text import is_nonblank
 from heritage_lake.operators.counting import count_clean
-from heritage_lake.operators.limits import cap_rows
 from heritage_lake.operators.ranking import approx_distinct_values, ranked_values, top_values
 from heritage_lake.plans import jobs
 from heritage_lake.plans.etl import curate
@@ -48,7 +47,7 @@ def test_uncapped_curation_has_no_shuffle(spark, sf):
 
 
 def test_capped_curation_has_no_shuffle(spark, sf):
-    text = plan(cap_rows(curate(jobs.raw_catalogue(spark, sf)), 100))
+    text = plan(curate(jobs.raw_catalogue(spark, sf), 100))
     assert "Exchange" not in text and "GlobalLimit" not in text
 
 

@@ -118,7 +118,7 @@ def test_report_files(spark, scratch):
     ranked = run_reports(spark, f"{scratch}/in", f"{scratch}/out")
     assert ranked.count() == 3 + 2 + 1
     names = sorted(os.listdir(f"{scratch}/out"))
-    assert names == ["objects_by_period.csv", "summary.csv", "top_museums.csv", "top_typologies.csv"]
+    assert names == ["_rankings", "objects_by_period.csv", "summary.csv", "top_museums.csv", "top_typologies.csv"]
     summary = read_report(spark, f"{scratch}/out/summary.csv", "rows bigint").first()["rows"]
     assert summary == 11
     top = read_report(spark, f"{scratch}/out/top_museums.csv", "museum_name string, objects bigint").collect()
@@ -158,7 +158,7 @@ def test_reports_replace_only_their_files(spark, scratch):
         handle.write("kept")
     run_reports(spark, f"{scratch}/in", out)
     run_reports(spark, f"{scratch}/in", out)
-    assert sorted(os.listdir(out)) == ["notes.txt", "objects_by_period.csv", "summary.csv", "top_museums.csv",
+    assert sorted(os.listdir(out)) == ["_rankings", "notes.txt", "objects_by_period.csv", "summary.csv", "top_museums.csv",
                                        "top_typologies.csv"]
     assert read_report(spark, f"{out}/summary.csv", "rows bigint").first()["rows"] == 6
     assert len(_csv_files(f"{out}/top_museums.csv")) == 1
