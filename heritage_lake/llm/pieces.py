@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -134,7 +135,7 @@ class PieceLattice:
         if self.places > self.limit:
             self.forget()
         lists = [_UNITS.findall(f" {text}") if text else [] for text in texts]
-        new = sorted(set().union(*lists) - self.ends.keys())
+        new = list(set().union(*lists) - self.ends.keys())
         if new:
             self.learn(new)
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -181,6 +182,12 @@ class PieceLattice:
         return b"".join(map(self.bytes.__getitem__, ids)).decode()[1:]
 
 
+@lru_cache(maxsize=2)
+def worker_lattice(model_file: str, sharpness: float = 1.0) -> PieceLattice:
+    """The lattices of this Python worker, which serve all the tasks that it runs."""
+    return PieceLattice(model_file, sharpness)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
     """``doc_id, pieces, lossless``: a sampled segmentation of every whole text, as piece ids.
 
@@ -190,7 +197,7 @@ def encode_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
     source = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model_file, sharpness)
+        lattice = worker_lattice(model_file, sharpness)
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
@@ -210,7 +217,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     source = encoded.select("doc_id", "pieces")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model_file)
+        lattice = worker_lattice(model_file)
         for batch in batches:
             texts = [None if ids is None else lattice.decode(ids) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
