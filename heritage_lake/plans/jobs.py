@@ -282,7 +282,7 @@ def report_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "report_texts")
     run_reports(spark, table_path(data_dir, "official_objects"), out)
     names = [SUMMARY_REPORT, *RANKING_REPORTS.values()]
-    files = spark.read.option("wholetext", "true").text([report_path(out, name) for name in names])
+    files = spark.read.text([report_path(out, name) for name in names], wholetext=True)
     report = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.csv)/[^/]*$", 1)
     return files.select(report.alias("report"), F.col("value").alias("text"))
 
