@@ -100,38 +100,45 @@ def _band_key(bands: str, band: str, width: int) -> Column:
 
 
 def banded_groups(texts: DataFrame) -> DataFrame:
-    """``key, part, node, registers``: groups of texts that share a band, of :data:`GROUP_ROWS` rows at most.
+    """``key, part, node, registers``: groups of texts that share a band, of about :data:`GROUP_ROWS` rows at most.
 
     A larger group is split by twice as many neighbouring registers, up to all of them.
-    What still does not fit agrees in every register; it is cut into parts that all
-    hold the group's first text, so that no link is lost.
+    As that parts texts which differ in a few registers, every text of a larger group is
+    also grouped with the group's head: the text that shares its bands with most others.
     """
     rows = stored(texts.select("node", F.posexplode("bands").alias("band", "key")), "near-bands")
-    groups, width = None, 1
+    groups, stars, width = None, None, 1
     while True:
-        sizes = rows.groupBy("key").agg(F.count("*").alias("rows"), F.min("node").alias("first")).where("rows > 1")
-        sized = stored(rows.join(sizes, "key").select("node", "band", "key", "rows", "first"), "near-groups")
+        sizes = rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+        sized = stored(rows.join(sizes, "key").select("node", "band", "key", "rows"), "near-groups")
         small = sized.where(F.col("rows") <= GROUP_ROWS).select("key", F.lit(0).cast("bigint").alias("part"), "node")
         groups = small if groups is None else groups.unionByName(small)
         large = sized.where(F.col("rows") > GROUP_ROWS)
-        if width == BANDS or large.isEmpty():
+        if large.isEmpty():
+            break
+        company = large.groupBy("node").agg(F.sum("rows").alias("company"))
+        heads = large.join(company, "node").groupBy("key").agg(F.min(F.struct(-F.col("company"), "node"))["node"].alias("head"))
+        star = large.join(heads, "key").where("node <> head").select("node", "head").distinct()
+        stars = star if stars is None else stars.unionByName(star)
+        if width == BANDS:
             break
         width *= 2
-        rows = large.drop("key").join(texts.select("node", "bands"), "node").select(
+        rows = large.select("node", "band").join(texts.select("node", "bands"), "node").select(
             "node", "band", _band_key("bands", "band", width).alias("key"))
-    if width == BANDS:
-        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("rows") / (GROUP_ROWS // 2)))
-        cut = large.where("node <> first").select("key", part.alias("part"), "node", "first")
-        groups = groups.unionByName(cut.select("key", "part", "node")).unionByName(
-            cut.select("key", "part", F.col("first").alias("node")).distinct())
+    if stars is not None:
+        stars = stored(stars.distinct(), "near-stars")
+        parts = F.ceil(F.col("rows") / (GROUP_ROWS // 2))
+        cut = stars.join(stars.groupBy("head").agg(F.count("*").alias("rows")), "head").select(
+            F.col("head").alias("key"), F.pmod(F.xxhash64("node"), parts).alias("part"), "node")
+        groups = groups.unionByName(cut).unionByName(cut.select("key", "part", F.col("key").alias("node")).distinct())
     return groups.join(texts.select("node", "registers"), "node")
 
 
 def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
     """``a, b``: pairs inside a group whose signatures agree in a share of at least ``least`` registers.
 
-    Rows are sorted by group, and each is compared with the rows that follow it in its
-    group. A text so like an earlier one that the link is all but certain is compared
+    Rows are sorted by group, its head first, and each is compared with the rows that
+    follow it in its group. A text so like an earlier one that the link is all but certain is compared
     with others through that earlier text only.
     """
     sure = SIMILARITY + MARGIN + 0.02
@@ -177,7 +184,7 @@ def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
                                              names=["a", "b"])
 
     ordered = groups.select("key", "part", "node", "registers").repartition("key", "part").sortWithinPartitions(
-        "key", "part", "node")
+        "key", "part", F.col("node") != F.col("key"), "node")
     return ordered.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 

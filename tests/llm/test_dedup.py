@@ -1,6 +1,7 @@
 """Exact, near and line deduplication against brute force."""
 
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,21 @@ def test_near_classes(spark):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_large_groups_of_near_copies_stay_together(spark):
+    rng = random.Random(4)
+    rows = []
+    for edits in (1, 3):  # with three edits, copies are like the original only, not like each other
+        original = [f"w{rng.randrange(5000)}" for _ in range(200)]
+        copies = [original] + [list(original) for _ in range(400)]
+        for copy in copies[1:]:
+            for place in rng.sample(range(200), edits):
+                copy[place] = f"w{rng.randrange(5000)}"
+        rng.shuffle(copies)
+        rows += [(len(rows) + i, " ".join(copy)) for i, copy in enumerate(copies)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in found} == {(0, 401), (401, 401)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements, a = mixed(np.arange(300, dtype=np.uint64)), rng.integers(1, 9, 300)
