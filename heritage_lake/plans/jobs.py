@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heritage_lake.operators.audits import arrival_audit, author_index, curated_changes, museum_quality
 from heritage_lake.operators.counting import count_clean, curation_counts, require_rows, row_count, value_counts
 from heritage_lake.operators.limits import (
     DEFAULT_CAP,
@@ -27,7 +28,7 @@ from heritage_lake.operators.limits import (
 )
 from heritage_lake.operators.latest import latest_records
 from heritage_lake.operators.profiling import schema_profile
-from heritage_lake.operators.projection import flatten_structs, project_rename
+from heritage_lake.operators.projection import flatten_structs, project_rename, to_curated
 from heritage_lake.operators.ranking import (
     REPORT_KEYS,
     approx_distinct_values,
@@ -277,6 +278,26 @@ def latest_catalogue_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_records(_raw(spark, data_dir))
 
 
+def museum_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each museum has to correct in its raw catalogue records."""
+    return museum_quality(_raw(spark, data_dir))
+
+
+def catalogue_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makers in the curated catalogue with their objects, museums and years."""
+    return author_index(_curated(spark, data_dir))
+
+
+def audit_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving file checked against the raw catalogue."""
+    return arrival_audit(spark.read.parquet(table_path(data_dir, ARRIVALS_TABLE)), _raw(spark, data_dir))
+
+
+def changes_before_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh from the raw catalogue adds to, removes from or changes in the curated table."""
+    return curated_changes(_curated(spark, data_dir), to_curated(named_records(spark, data_dir)))
+
+
 def report_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``report, text``: the four report files of the official catalogue, as written."""
     out = run_dir(spark, "report_texts")
