@@ -43,6 +43,7 @@ from heritage_lake.functions.text import is_blank, is_nonblank
 from heritage_lake.plans.etl import curate, run_etl
 from heritage_lake.plans.refresh import refresh_catalogue
 from heritage_lake.plans.reports import RANKING_REPORTS, SUMMARY_REPORT, run_reports, write_reports
+from heritage_lake.plans.update import update_catalogue
 from heritage_lake.session import run_dir
 from heritage_lake.sources.csv import read_report, report_path, write_report
 from heritage_lake.sources.manifest import MANIFEST_DATASET, mark_source
@@ -359,3 +360,9 @@ def ingest_then_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(ingest_stream(spark, _arrivals(data_dir), f"{out}/raw", available_now=True))
     etl = run_etl(spark, f"{out}/raw", f"{out}/curated", limit=0)
     return spark.read.parquet(etl.path)
+
+
+def update_from_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated catalogue brought up to date with all arrived files, one row per record."""
+    etl = update_catalogue(spark, table_path(data_dir, RAW_TABLE), _arrivals(data_dir), run_dir(spark, "catalogue_update"))
+    return spark.read.parquet(etl.path)
