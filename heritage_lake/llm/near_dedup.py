@@ -29,23 +29,27 @@ BANDS = REGISTERS // BAND_ROWS
 GROUP_ROWS = 64
 # A signature estimate is off by about 0.035; pairs this far below the threshold are not verified.
 MARGIN = 0.1
+# Short texts are signed together, up to so many different shingles.
+TOGETHER = 20_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bag_signature(elements: np.ndarray, counts: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
-    """One 32-bit value per register for a multiset of hashed elements with whole-number counts.
+def bag_signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int = REGISTERS) -> np.ndarray:
+    """One row of 32-bit registers for each multiset, given as hashed elements and their whole-number counts.
 
     Interval 0 of a count is (0, 1], interval k is (2**(k-1), 2**k]. A process is followed
-    only until its next point is later than the latest register, so long texts cost
-    little more than one look at each element.
+    only until its next point is later than the latest register of its multiset, so long
+    texts cost little more than one look at each element. An empty multiset keeps empty registers.
     """
-    state = np.full(registers, np.iinfo(np.uint64).max, dtype=np.uint64)
+    elements, counts = (np.concatenate(x) for x in zip(*bags))
+    owner = np.repeat(np.arange(len(bags)), [len(x) for x, _ in bags])
+    state = np.full(len(bags) * registers, np.iinfo(np.uint64).max, dtype=np.uint64)
     tops = np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64)
     which = np.repeat(np.arange(len(elements)), tops + 1)
     interval = np.arange(len(which)) - np.repeat(np.cumsum(tops + 1) - tops - 1, tops + 1)
     low = np.where(interval > 0, 2.0 ** (interval - 1), 0.0)
     span = np.where(interval > 0, low, 1.0)
-    room = counts[which]
+    room, owner = counts[which], owner[which]
     seed = mixed(elements[which] + interval.astype(np.uint64) * _STEP)
     time = np.zeros(len(which))
     while len(seed):
@@ -56,11 +60,21 @@ def bag_signature(elements: np.ndarray, counts: np.ndarray, registers: int = REG
         fits = level < room
         # The time's bits stand above the point's own bits, so the smallest value is the earliest point.
         key = (time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | (mixed(draw) >> np.uint64(32))
-        np.minimum.at(state, (draw % np.uint64(registers)).astype(np.int64)[fits], key[fits])
-        latest = np.uint32(state.max() >> np.uint64(32)).view(np.float32)
-        going = ~(time > latest)  # not-a-number while a register is empty
-        seed, time, low, span, room = seed[going], time[going], low[going], span[going], room[going]
-    return state.astype(np.uint32)
+        place = owner * registers + (draw % np.uint64(registers)).astype(np.int64)
+        np.minimum.at(state, place[fits], key[fits])
+        latest = (state.reshape(-1, registers).max(axis=1) >> np.uint64(32)).astype(np.uint32).view(np.float32)
+        going = ~(time > latest[owner])  # not-a-number while a register is empty
+        seed, time, low, span, room, owner = (x[going] for x in (seed, time, low, span, room, owner))
+    return state.astype(np.uint32).reshape(-1, registers)
+
+
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One key per signature and band of :data:`BAND_ROWS` registers."""
+    rows = signatures.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+    key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
+    for i in range(BAND_ROWS):
+        key = mixed(key * _STEP + rows[:, :, i])
+    return key.view(np.int64)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -71,21 +85,19 @@ def signatures(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            keys, registers, bands = [], [], []
-            for text in batch.column(1).to_pylist():
-                words = normalised_words(text)
+            keys, registers, bands, waiting, held = [], [], [], [], 0
+            texts = batch.column(1)
+            for i in range(len(texts)):
+                words = normalised_words(texts[i].as_py())
                 keys.append(xxhash.xxh3_128_hexdigest(b" ".join(words)))
-                if not words:
-                    registers.append(None)
-                    bands.append(None)
-                    continue
-                signature = bag_signature(*np.unique(shingles(hashes.of(words)), return_counts=True))
-                registers.append(signature.astype(np.uint8).tobytes())
-                rows = signature.reshape(BANDS, BAND_ROWS).astype(np.uint64)
-                key = np.arange(BANDS, dtype=np.uint64)
-                for i in range(BAND_ROWS):
-                    key = mixed(key * _STEP + rows[:, i])
-                bands.append(key.view(np.int64))
+                waiting.append(np.unique(shingles(hashes.of(words)), return_counts=True))
+                held += len(waiting[-1][0])
+                if i + 1 == len(texts) or held >= TOGETHER:
+                    signed = bag_signatures(waiting)
+                    for (elements, _), signature, key in zip(waiting, signed.astype(np.uint8), band_keys(signed)):
+                        registers.append(signature.tobytes() if len(elements) else None)
+                        bands.append(key if len(elements) else None)
+                    waiting, held = [], 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.string()), pa.array(registers, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "text_key", "registers", "bands"])

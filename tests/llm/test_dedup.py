@@ -10,7 +10,7 @@ import pytest
 from heritage_lake.llm.components import connected_components
 from heritage_lake.llm.exact_dedup import exact_duplicates
 from heritage_lake.llm.line_dedup import remove_repeated_lines
-from heritage_lake.llm.near_dedup import bag_signature, near_duplicates
+from heritage_lake.llm.near_dedup import bag_signatures, near_duplicates
 from heritage_lake.llm.words import mixed, normalised_words
 from tests.llm.rows import corpus, empty, with_clashes
 
@@ -72,7 +72,8 @@ def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements, a = mixed(np.arange(300, dtype=np.uint64)), rng.integers(1, 9, 300)
     b = np.maximum(a + rng.integers(-2, 3, 300), 1)
-    same = (bag_signature(elements, a, 4096) == bag_signature(elements, b, 4096)).mean()
+    first, second = bag_signatures([(elements, a), (elements, b)], 4096)
+    same = (first == second).mean()
     assert abs(same - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
