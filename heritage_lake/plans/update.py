@@ -8,7 +8,7 @@ from heritage_lake.operators.latest import latest_records
 from heritage_lake.plans.etl import EtlResult, run_etl
 from heritage_lake.plans.reports import write_reports
 from heritage_lake.session import run_dir
-from heritage_lake.sources.parquet import read_curated, read_raw
+from heritage_lake.sources.parquet import read_raw
 from heritage_lake.sources.swap import delete_own
 from heritage_lake.streaming.ingest import ingest_stream, run_to_end
 
@@ -31,5 +31,5 @@ def update_catalogue(spark: SparkSession, raw_path: str, arrivals_path: str, out
     latest_records(known.unionByName(arrived)).write.parquet(newest)
     etl = run_etl(spark, newest, f"{base}/curated")
     delete_own(spark, newest)
-    write_reports(read_curated(spark, etl.path), f"{base}/reports", rows=etl.check.rows_written)
+    write_reports(spark.read.parquet(etl.path), f"{base}/reports", rows=etl.check.rows_written)
     return etl
