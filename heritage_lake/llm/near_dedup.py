@@ -149,9 +149,9 @@ def banded_groups(texts: DataFrame) -> DataFrame:
 def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
     """``a, b``: pairs inside a group whose signatures agree in a share of at least ``least`` registers.
 
-    Rows are sorted by group, its head first, and each is compared with the rows that
-    follow it in its group. A text so like an earlier one that the link is all but certain is compared
-    with others through that earlier text only.
+    Rows are sorted by group, its head first, and each is compared with all rows that
+    follow it in its group. Texts so alike that their link is all but certain are tied
+    together; of the pairs between tied texts only those that tie them are returned.
     """
     sure = SIMILARITY + MARGIN + 0.02
 
@@ -174,24 +174,29 @@ def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
             yield from found(*left)
 
     def found(key, part, node, registers):
-        alone = np.ones(len(key), bool)  # not yet tied to an earlier text of its group
-        pairs = []
+        tie = np.arange(len(key))  # tied texts have the same number
+        ties, pairs = [], []
         starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (part[1:] != part[:-1])])
         size = np.diff(np.r_[starts, len(key)])
         for place in range(int(size.max()) - 1):
-            own = starts[size > place + 1]
             many = size[size > place + 1] - place - 1
-            head = own + place
-            heads = np.repeat(head, many)
+            heads = np.repeat(starts[size > place + 1] + place, many)
             others = heads + 1 + np.arange(len(heads)) - np.repeat(np.cumsum(many) - many, many)
-            use = alone[heads] & alone[others]
-            heads, others = heads[use], others[use]
             share = (registers[heads] == registers[others]).mean(axis=1)
             near = share >= least
-            pairs.append((heads[near], others[near]))
-            alone[others[share >= sure]] = False
+            heads, others, share = heads[near], others[near], share[near]
+            pairs.append((heads, others))
+            new = np.flatnonzero((share >= sure) & (tie[heads] != tie[others]))
+            joined, first = np.unique(tie[others[new]], return_index=True)
+            new = new[first]
+            ties.append((heads[new], others[new]))
+            renamed = np.arange(len(key))
+            renamed[joined] = tie[heads[new]]
+            tie = renamed[tie]
         if pairs:
             a, b = (np.concatenate(x) for x in zip(*pairs))
+            apart = tie[a] != tie[b]
+            a, b = (np.concatenate([x[apart], *y]) for x, y in zip((a, b), zip(*ties)))
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(node[a], node[b])), pa.array(np.minimum(node[a], node[b]))],
                                              names=["a", "b"])
 

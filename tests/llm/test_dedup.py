@@ -68,6 +68,26 @@ def test_large_groups_of_near_copies_stay_together(spark):
     assert {(r.class_id, r.class_size) for r in found} == {(0, 401), (401, 401)}
 
 
+def test_families_keep_members_that_are_like_one_copy_only(spark):
+    rng = random.Random(5)
+    rows = []
+    for family in range(40):
+        original = [f"f{family}w{i}" for i in range(400)]
+        copies = [list(original) for _ in range(30)]
+        for copy in copies[1:]:
+            copy[rng.randrange(20, 300)] = f"x{rng.random()}"
+        # The last text repeats a copy's own change, so it is 0.81 like that copy and under 0.8 like the others.
+        start = rng.randrange(20, 250)
+        copies[7] = original[:start] + [f"f{family}y{i}" for i in range(8)] + original[start + 8:]
+        copies.append(copies[7][:358] + [f"f{family}z{i}" for i in range(42)])
+        rows += [(len(rows) + i, " ".join(copy)) for i, copy in enumerate(copies)]
+    bags = [bag(text) for _, text in rows[:31]]
+    alike = [(bags[30] & b).total() / (bags[30] | b).total() for b in bags[:30]]
+    assert alike[7] >= 0.8 and max(alike[:7] + alike[8:]) < 0.8
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.class_size for r in found} == {31}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements, a = mixed(np.arange(300, dtype=np.uint64)), rng.integers(1, 9, 300)
