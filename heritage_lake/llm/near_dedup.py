@@ -4,7 +4,8 @@ Signatures follow BagMinHash: each shingle runs one Poisson process per dyadic i
 its count, points beyond the count are thinned out, and every register keeps the earliest
 point. Two texts agree in a register with a probability equal to the overlap of their
 multisets. Texts that share a band of registers are compared by signature, and the likely
-pairs are then verified on their whole multisets.
+pairs are then verified on their whole multisets. Where many texts share a band, as pages
+of one template do, links are also sought by the rarest shingles of each text.
 """
 
 from __future__ import annotations
@@ -111,15 +112,17 @@ def _band_key(bands: str, band: str, width: int) -> Column:
     return parts[0] if width == 1 else F.xxhash64(F.lit(width), *parts)
 
 
-def banded_groups(texts: DataFrame) -> DataFrame:
+def banded_groups(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``key, part, node, registers``: groups of texts that share a band, of about :data:`GROUP_ROWS` rows at most.
 
     A larger group is split by twice as many neighbouring registers, up to all of them.
     As that parts texts which differ in a few registers, every text of a larger group is
     also grouped with the group's head: the text that shares its bands with most others.
+    Links between two other texts of a larger group can still be missing, so these groups
+    are returned too, as ``key, node``, or None if there are none.
     """
     rows = stored(texts.select("node", F.posexplode("bands").alias("band", "key")), "near-bands")
-    groups, stars, width = None, None, 1
+    groups, stars, crowds, width = None, None, None, 1
     while True:
         sizes = rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
         sized = stored(rows.join(sizes, "key").select("node", "band", "key", "rows"), "near-groups")
@@ -128,6 +131,7 @@ def banded_groups(texts: DataFrame) -> DataFrame:
         large = sized.where(F.col("rows") > GROUP_ROWS)
         if large.isEmpty():
             break
+        crowds = large.select("key", "node") if crowds is None else crowds
         company = large.groupBy("node").agg(F.sum("rows").alias("company"))
         heads = large.join(company, "node").groupBy("key").agg(F.min(F.struct(-F.col("company"), "node"))["node"].alias("head"))
         star = large.join(heads, "key").where("node <> head").select("node", "head").distinct()
@@ -143,7 +147,7 @@ def banded_groups(texts: DataFrame) -> DataFrame:
         cut = stars.join(stars.groupBy("head").agg(F.count("*").alias("rows")), "head").select(
             F.col("head").alias("key"), F.pmod(F.xxhash64("node"), parts).alias("part"), "node")
         groups = groups.unionByName(cut).unionByName(cut.select("key", "part", F.col("key").alias("node")).distinct())
-    return groups.join(texts.select("node", "registers"), "node")
+    return groups.join(texts.select("node", "registers"), "node"), crowds
 
 
 def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
@@ -221,6 +225,47 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(gather, "node bigint, bag array<bigint>")
 
 
+def crowd_members(crowds: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node, component, weight``: the texts of all groups that hold more than one class, with the size of their class."""
+    placed = crowds.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = stored(placed.join(mixed_keys, "key", "left_semi").select("node", "component").distinct(), "near-crowds")
+    return members.join(members.groupBy("component").agg(F.count("*").alias("weight")), "component")
+
+
+def rare_shingle_pairs(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: every pair of ``members`` from different classes that can be similar enough, by its rarest shingles.
+
+    With the shingles of each text in one order, rarest first, two texts have no more in
+    common than what follows their first common shingle in either. So only the first part
+    of each text is looked up, and only pairs with enough left to share are returned.
+    """
+    sized = bags.select("node", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
+    repeated = sized.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = sized.join(repeated, "shingle").groupBy("node", "size").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("found"))
+    # Shingles of one text only come first; "room" counts the shingles from this one on.
+    first = ordered.select("node", "size", F.size("found").alias("repeated"), F.posexplode("found").alias("at", "entry")).select(
+        "node", "size", (F.col("repeated") - F.col("at")).alias("room"), F.col("entry.shingle").alias("shingle"))
+    slack = 1e-6
+    first = stored(first.where(F.col("room") + slack >= similarity * F.col("size")).join(members, "node"), "near-rare")
+    # Of two classes at least one is not the largest at a shingle, so its texts look up all others.
+    main = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.max(F.struct("weight", "component"))["component"].alias("main"))
+    seeking = first.join(main.where("low < high").select("shingle", "main"), "shingle").where("component <> main")
+    x, y = seeking.alias("x"), first.alias("y")
+    enough = (F.least("x.room", "y.room") + slack) * (1 + similarity) >= similarity * (F.col("x.size") + F.col("y.size"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough).select(
+        F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
+def verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose whole multisets are similar enough."""
+    shared = F.size(F.array_intersect("x.bag", "y.bag"))
+    return (pairs.join(bags.alias("x"), F.col("a") == F.col("x.node")).join(bags.alias("y"), F.col("b") == F.col("y.node"))
+            .where(shared >= similarity * (F.size("x.bag") + F.size("y.bag") - shared)).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for every row of ``docs``.
 
@@ -235,15 +280,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = stored(signed.join(firsts, "text_key").select("doc_id", "node", "registers", "bands"), "near-members")
     texts = members.where("doc_id = node and bands is not null").dropDuplicates(["node"]).select(
         "node", "registers", "bands")
-    pairs = stored(likely_pairs(banded_groups(texts), similarity - MARGIN), "near-pairs")
+    groups, crowds = banded_groups(texts)
+    pairs = stored(likely_pairs(groups, similarity - MARGIN), "near-pairs")
+
+    def bags_of(nodes: DataFrame) -> DataFrame:
+        # The number of texts to verify grows with the corpus, so their ids are merged in, never broadcast.
+        chosen = docs.select(F.col("doc_id").alias("node"), "text").join(nodes.hint("merge"), "node", "left_semi")
+        return stored(shingle_sets(chosen), "near-bags")
+
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    # The number of texts to verify grows with the corpus, so their ids are merged in, never broadcast.
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted.hint("merge"), "node", "left_semi")
-    bags = stored(shingle_sets(texts), "near-bags")
-    shared = F.size(F.array_intersect("x.bag", "y.bag"))
-    links = (pairs.join(bags.alias("x"), F.col("a") == F.col("x.node")).join(bags.alias("y"), F.col("b") == F.col("y.node"))
-             .where(shared >= similarity * (F.size("x.bag") + F.size("y.bag") - shared)).select("a", "b"))
+    links = stored(verified(pairs, bags_of(wanted), similarity), "near-links")
     classes = connected_components(links)
+    if crowds is not None:
+        crowd = stored(crowd_members(crowds, classes), "near-crowds")
+        if not crowd.isEmpty():
+            bags = bags_of(crowd.select("node"))
+            more = stored(rare_shingle_pairs(crowd, bags, similarity), "near-pairs")
+            classes = connected_components(links.unionByName(verified(more, bags, similarity)))
     placed = stored(members.join(classes, "node", "left")
                     .select("doc_id", F.coalesce("component", "node").alias("class_id")), "near-classes")
     sizes = placed.groupBy("class_id").agg(F.count("*").alias("class_size"))

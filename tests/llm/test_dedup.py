@@ -88,6 +88,18 @@ def test_families_keep_members_that_are_like_one_copy_only(spark):
     assert {r.class_size for r in found} == {31}
 
 
+def test_pages_of_one_template_are_linked_in_pairs(spark):
+    rows = []
+    for pair in range(600):  # 0.75 like all other pages, 0.82 like the other page of the pair
+        common = [f"p{pair}s{i}" for i in range(15)]
+        for side in "ab":
+            own = [f"p{pair}{side}{i}" for i in range(42)]
+            rows.append((len(rows), " ".join([f"t{i}" for i in range(343)] + common + own)))
+    assert (bag(rows[0][1]) & bag(rows[2][1])).total() < 0.8 * (bag(rows[0][1]) | bag(rows[2][1])).total()
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements, a = mixed(np.arange(300, dtype=np.uint64)), rng.integers(1, 9, 300)
