@@ -16,7 +16,7 @@ from heritage_lake.llm.near_dedup import near_duplicates
 from heritage_lake.llm.pieces import encode_pieces
 from heritage_lake.llm.tables import read_table, stored
 
-# Tokens per language in the finished corpus: the smaller languages gain a little on English.
+# Tokens per language in the finished corpus, beside those of all other languages: the smaller ones gain a little on English.
 LANGUAGE_WEIGHTS = {"en": 0.58, "de": 0.16, "fr": 0.16, "es": 0.10}
 
 
@@ -42,9 +42,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draws documents at rates that bring the languages to :data:`LANGUAGE_WEIGHTS`; none appears twice."""
-    rates = mixing_rates(docs, docs.selectExpr("doc_id", "text", "lang as domain"), LANGUAGE_WEIGHTS, most=1.0)
-    return docs.join(rates.where("copies > 0").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Draws documents at rates that bring the languages to :data:`LANGUAGE_WEIGHTS`.
+
+    Documents of a scarce language appear several times, so that the others need not
+    shrink to it. Languages without a weight keep their present share.
+    """
+    rates = mixing_rates(docs, docs.selectExpr("doc_id", "text", "lang as domain"), LANGUAGE_WEIGHTS, keep_others=True)
+    drawn = rates.where("copies > 0").selectExpr("doc_id", "explode(sequence(1, copies)) as copy").distinct()
+    return docs.join(drawn, "doc_id").select(*[docs[c] for c in docs.columns])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

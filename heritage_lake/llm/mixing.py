@@ -118,14 +118,15 @@ def _rate(steps: list[np.ndarray], start: float, most: float | None) -> Column:
 
 
 def fit_rates(shares: DataFrame, domains: list[str], targets: Mapping[str, float], most: float | None = None,
-              tolerance: float = 1e-3, rounds: int = 60) -> Column:
+              tolerance: float = 1e-3, rounds: int = 60, keep_others: bool = False) -> Column:
     """A column over ``shares`` with each document's rate, so that expected tokens per domain match ``targets``.
 
     Least squares over the domain totals, with residuals weighted by the domains' present
     sizes. Each round is one distributed sum; the driver holds one number per domain.
     Expected tokens add up to those of the corpus, or, where rates may not exceed
     ``most``, to as many as the scarcest domain allows. Targets of unknown domains are
-    spread over the others.
+    spread over the others. A domain without a target has a target of 0, or with
+    ``keep_others`` its present share, and the targets divide up what is left.
     """
     cells = stored(shares.groupBy("shares").agg(F.sum("tokens").cast("double").alias("tokens")), "mixing-cells")
 
@@ -139,6 +140,9 @@ def fit_rates(shares: DataFrame, domains: list[str], targets: Mapping[str, float
         return F.lit(1.0)
     wanted = np.where(present > 0, wanted, 0) / wanted[present > 0].sum()
     present = present / (size := present.sum())
+    if keep_others:
+        others = np.array([d not in targets for d in domains])
+        wanted = np.where(others, present, wanted * (1 - present[others].sum()))
     scarce = np.min(present[wanted > 0] / wanted[wanted > 0])
     budget = 1.0 if most is None else min(1.0, most * scarce)
     steps: list[np.ndarray] = []
@@ -151,17 +155,17 @@ def fit_rates(shares: DataFrame, domains: list[str], targets: Mapping[str, float
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
-                 most: float | None = None) -> DataFrame:
+                 most: float | None = None, keep_others: bool = False) -> DataFrame:
     """``doc_id, tokens, shares, rate, copies`` for every row of ``docs``.
 
     ``shares`` is a map from domain to the document's share in it. ``copies`` is how often
     the document appears in the mixed corpus: its rate, rounded up or down by a fixed
     draw on ``doc_id`` so that the expected number is the rate. A null or empty text has
-    no tokens and even shares.
+    no tokens and even shares. ``most`` and ``keep_others`` are those of :func:`fit_rates`.
     """
     model = fit_domains(labelled)
     shares = stored(domain_shares(docs, model), "mixing-shares")
-    rated = shares.withColumn("rate", fit_rates(shares, model.domains, targets, most))
+    rated = shares.withColumn("rate", fit_rates(shares, model.domains, targets, most, keep_others=keep_others))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), "doc_id"), 11) * F.lit(2.0 ** -53)
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.transform("shares", lambda s: s / 1000))
     return rated.select("doc_id", "tokens", named.alias("shares"), "rate",

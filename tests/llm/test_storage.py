@@ -90,3 +90,16 @@ def test_pipeline(spark, data_root):
     assert 4 <= len(corpus_pipeline.STAGES) <= 5
     assert 0 < result.count() <= spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").count()
     assert result.where("not lossless").count() == 0
+
+
+def test_a_scarce_language_does_not_shrink_the_others(spark):
+    rng = random.Random(6)
+    letters = {"en": "the ing tion and", "de": "sch ein ung ich", "fr": "eau que ment oi", "es": "ción los ando ña", "it": "zione gli ella cchi"}
+    sizes = {"en": 560, "de": 150, "fr": 150, "es": 10, "it": 130}
+    langs = [lang for lang, n in sizes.items() for _ in range(n)]
+    rows = [(i, " ".join("".join(rng.choices(letters[lang].split(), k=3)) for _ in range(60)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    mixed = corpus_pipeline.mix_languages(spark, docs, "").collect()
+    found = {lang: sum(r.lang == lang for r in mixed) for lang in sizes}
+    assert abs(len(mixed) - 1000) < 60 and abs(found["it"] - 130) < 15
+    assert abs(found["es"] - 87) < 15 and len({r.doc_id for r in mixed if r.lang == "en"}) > 450
