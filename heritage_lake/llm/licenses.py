@@ -36,55 +36,56 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-# Label, keyword and the words by which texts call each licence. Full stops and hyphens count as spaces.
+# Label, keyword, the words by which texts call each licence, and whether these words mean a licence wherever
+# they stand. Other names do so only with the word "licence" after them. Full stops and hyphens count as spaces.
 LICENSES = [
-    ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
-    ("gpl", "gpl", r"(?:gnu )?gpl(?:v?[123])?"),
-    ("lgpl", "public licen", r"(?:gnu )?(?:lesser|library) general public licen[cs]e"),
-    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?:v?[23])?"),
-    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e"),
-    ("agpl", "agpl", r"(?:gnu )?agpl(?:v?3)?"),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e"),
-    ("apache", "apache", r"apache(?: software)?(?: licen[cs]e)?"),
-    ("mit", "mit", r"(?:the )?mit(?: x11)?(?: licen[cs]e)?"),
-    ("mit", "expat", r"expat(?: licen[cs]e)?"),
-    ("bsd", "bsd", r"(?:(?:simplified|modified|new|original) )?(?:[0234] clause )?bsd(?: [0234] clause)?(?: licen[cs]e)?"),
-    ("isc", "isc", r"isc(?: licen[cs]e)?"),
-    ("mpl", "mozilla", r"mozilla public licen[cs]e"),
-    ("mpl", "mpl", r"mpl"),
-    ("epl", "eclipse", r"eclipse public licen[cs]e"),
-    ("cddl", "common development", r"common development and distribution licen[cs]e"),
-    ("cddl", "cddl", r"cddl"),
-    ("artistic", "artistic", r"(?:perl )?artistic licen[cs]e"),
-    ("zlib", "zlib", r"zlib(?: libpng)?(?: licen[cs]e)?"),
-    ("boost", "boost", r"boost(?: software)? licen[cs]e"),
-    ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl"),
-    ("eupl", "european union public", r"european union public licen[cs]e"),
-    ("eupl", "eupl", r"eupl"),
-    ("ofl", "open font", r"(?:sil )?open font licen[cs]e"),
-    ("odbl", "open database", r"open database licen[cs]e"),
-    ("odbl", "odbl", r"odbl"),
-    ("pddl", "pddl", r"pddl"),
-    ("psf", "python software foundation", r"python software foundation licen[cs]e"),
-    ("postgresql", "postgresql", r"postgresql licen[cs]e"),
-    ("openssl", "openssl", r"openssl licen[cs]e"),
-    ("ms-pl", "microsoft public", r"microsoft public licen[cs]e"),
-    ("cc0", "cc0", r"(?:creative commons )?cc0"),
-    ("cc-by", "cc by", r"(?:creative commons )?cc by"),
-    ("cc-by", "attribution", r"(?:creative commons )?attribution(?: international)?(?: public)? licen[cs]e"),
-    ("cc-by-sa", "cc by sa", r"(?:creative commons )?cc by sa"),
-    ("cc-by-sa", "share", r"(?:creative commons )?attribution share ?alike"),
-    ("cc-by-nd", "cc by nd", r"(?:creative commons )?cc by nd"),
-    ("cc-by-nd", "noderiv", r"(?:creative commons )?attribution noderiv(?:ative)?s"),
-    ("cc-by-nc", "cc by nc", r"(?:creative commons )?cc by nc"),
-    ("cc-by-nc", "noncommercial", r"(?:creative commons )?attribution noncommercial"),
-    ("cc-by-nc-sa", "cc by nc sa", r"(?:creative commons )?cc by nc sa"),
-    ("cc-by-nc-nd", "cc by nc nd", r"(?:creative commons )?cc by nc nd"),
+    ("gpl", "general public", r"(?:gnu )?general public licen[cs]e", True),
+    ("gpl", "gpl", r"(?:gnu )?gpl(?:v?[123])?", False),
+    ("lgpl", "public licen", r"(?:gnu )?(?:lesser|library) general public licen[cs]e", True),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?:v?[23])?", True),
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", True),
+    ("agpl", "agpl", r"(?:gnu )?agpl(?:v?3)?", True),
+    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e", True),
+    ("apache", "apache", r"apache(?: software)?(?: licen[cs]e)?", False),
+    ("mit", "mit", r"(?:the )?mit(?: x11)?(?: licen[cs]e)?", False),
+    ("mit", "expat", r"expat(?: licen[cs]e)?", False),
+    ("bsd", "bsd", r"(?:(?:simplified|modified|new|original) )?(?:[0234] clause )?bsd(?: [0234] clause)?(?: licen[cs]e)?", False),
+    ("isc", "isc", r"isc(?: licen[cs]e)?", False),
+    ("mpl", "mozilla", r"mozilla public licen[cs]e", True),
+    ("mpl", "mpl", r"mpl", False),
+    ("epl", "eclipse", r"eclipse public licen[cs]e", True),
+    ("cddl", "common development", r"common development and distribution licen[cs]e", True),
+    ("cddl", "cddl", r"cddl", True),
+    ("artistic", "artistic", r"(?:perl )?artistic licen[cs]e", True),
+    ("zlib", "zlib", r"zlib(?: libpng)?(?: licen[cs]e)?", False),
+    ("boost", "boost", r"boost(?: software)? licen[cs]e", True),
+    ("unlicense", "unlicense", r"(?:the )?unlicense", True),
+    ("wtfpl", "wtfpl", r"wtfpl", True),
+    ("eupl", "european union public", r"european union public licen[cs]e", True),
+    ("eupl", "eupl", r"eupl", True),
+    ("ofl", "open font", r"(?:sil )?open font licen[cs]e", True),
+    ("odbl", "open database", r"open database licen[cs]e", True),
+    ("odbl", "odbl", r"odbl", True),
+    ("pddl", "pddl", r"pddl", True),
+    ("psf", "python software foundation", r"python software foundation licen[cs]e", True),
+    ("postgresql", "postgresql", r"postgresql licen[cs]e", True),
+    ("openssl", "openssl", r"openssl licen[cs]e", True),
+    ("ms-pl", "microsoft public", r"microsoft public licen[cs]e", True),
+    ("cc0", "cc0", r"(?:creative commons )?cc0", True),
+    ("cc-by", "cc by", r"(?:creative commons )?cc by", True),
+    ("cc-by", "attribution", r"(?:creative commons )?attribution(?: international)?(?: public)? licen[cs]e", True),
+    ("cc-by-sa", "cc by sa", r"(?:creative commons )?cc by sa", True),
+    ("cc-by-sa", "share", r"(?:creative commons )?attribution share ?alike", True),
+    ("cc-by-nd", "cc by nd", r"(?:creative commons )?cc by nd", True),
+    ("cc-by-nd", "noderiv", r"(?:creative commons )?attribution noderiv(?:ative)?s", True),
+    ("cc-by-nc", "cc by nc", r"(?:creative commons )?cc by nc", True),
+    ("cc-by-nc", "noncommercial", r"(?:creative commons )?attribution noncommercial", True),
+    ("cc-by-nc-sa", "cc by nc sa", r"(?:creative commons )?cc by nc sa", True),
+    ("cc-by-nc-nd", "cc by nc nd", r"(?:creative commons )?cc by nc nd", True),
 ]
 
 # How a text refers to a licence: words before and after its name, priority and weight. A bare name that
-# is also an everyday word needs one of the fuller forms.
+# has other meanings needs one of the fuller forms.
 FORMS = [
     (r"spdx licen[cs]e identifier ", r"", 60, 1.0),
     (r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?", r"", 50, 0.95),
@@ -92,6 +93,7 @@ FORMS = [
     (r"licen[cs]e (?:is )?", r"", 30, 0.8),
     (r"", r" (?:version |v)[0-9]+", 20, 0.8),
 ]
+_LICENCE_MAY_FOLLOW = "(?: licen[cs]e)?"
 # What may follow any name.
 _VERSION = r"(?: version)?(?: v?[0-9]+(?: [0-9]+)?)?(?: or (?:any )?later(?: version)?)?"
 
@@ -111,11 +113,11 @@ STATEMENTS = [
 def license_rules() -> list[Rule]:
     """The base phrases, the free-standing statements, and every licence in every form."""
     rules = [Rule(label, phrase, phrase, 0, 0.6, True) for phrase, label in BASE_PHRASES.items()]
-    for label, keyword, name in LICENSES:
+    for label, keyword, name, alone in LICENSES:
         rules += [Rule(label, before + name + _VERSION + after, keyword, priority, weight)
                   for before, after, priority, weight in FORMS]
-        if " " in keyword:  # several words name a licence by themselves, one may be an everyday word
-            rules.append(Rule(label, name + _VERSION, keyword, 15, 0.7))
+        full = name if alone else name.removesuffix(_LICENCE_MAY_FOLLOW) + " licen[cs]e"
+        rules.append(Rule(label, full + _VERSION, keyword, 15, 0.7))
     return rules + STATEMENTS
 
 

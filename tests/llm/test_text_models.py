@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from heritage_lake.llm.licenses import BASE_PHRASES, license_rules, license_summary, scan_licenses
+from heritage_lake.llm.licenses import BASE_PHRASES, LICENSES, license_rules, license_summary, scan_licenses
 from heritage_lake.llm.mixing import mixing_rates
 from heritage_lake.llm.pieces import PieceLattice, decode_pieces, encode_pieces
 from heritage_lake.llm.quality import document_statistics, fit_quality, isotonic_steps, score_quality
@@ -91,3 +91,27 @@ def test_licences_against_brute_force(spark):
     assert rows[0].labels == "apache,cc-by,cc-by-sa" and rows[4].labels == "gpl" and rows[4].score == 1.0
     assert rows[5].labels == "all-rights-reserved,gpl" and rows[1].score == 0.0
     assert len(license_rules()) > 200
+
+
+def test_full_names_of_licences_need_no_further_words(spark):
+    names = {
+        "GNU General Public License": "gpl", "GPL license": "gpl", "GNU Lesser General Public License": "lgpl", "LGPL": "lgpl",
+        "GNU Affero General Public License": "agpl", "AGPL": "agpl", "GNU Free Documentation License": "gfdl",
+        "Apache License": "apache", "Apache Software License": "apache", "MIT License": "mit", "Expat License": "mit",
+        "BSD license": "bsd", "3-Clause BSD License": "bsd", "ISC License": "isc", "Mozilla Public License": "mpl",
+        "MPL license": "mpl", "Eclipse Public License": "epl", "Common Development and Distribution License": "cddl",
+        "CDDL": "cddl", "Artistic License": "artistic", "zlib License": "zlib", "Boost Software License": "boost",
+        "The Unlicense": "unlicense", "WTFPL": "wtfpl", "European Union Public Licence": "eupl", "EUPL": "eupl",
+        "SIL Open Font License": "ofl", "Open Database License": "odbl", "ODbL": "odbl", "PDDL": "pddl",
+        "Python Software Foundation License": "psf", "PostgreSQL License": "postgresql", "OpenSSL License": "openssl",
+        "Microsoft Public License": "ms-pl", "CC0": "cc0", "CC BY": "cc-by", "Creative Commons Attribution License": "cc-by",
+        "CC BY-SA": "cc-by-sa", "Creative Commons Attribution-ShareAlike": "cc-by-sa", "CC BY-ND": "cc-by-nd",
+        "Creative Commons Attribution-NoDerivatives": "cc-by-nd", "CC BY-NC": "cc-by-nc",
+        "Creative Commons Attribution-NonCommercial": "cc-by-nc", "CC BY-NC-SA": "cc-by-nc-sa", "CC BY-NC-ND": "cc-by-nc-nd",
+    }
+    assert set(names.values()) == {label for label, *_ in LICENSES}
+    docs = spark.createDataFrame([(name, f"See the {name} for details") for name in names], "doc_id string, text string")
+    found = license_summary(scan_licenses(docs)).selectExpr("doc_id", "array_join(transform(filter(detections, d -> d.kept), d -> d.label), ',') as kept")
+    assert {r.doc_id: r.kept for r in found.collect()} == names
+    other = spark.createDataFrame([(0, "Ein Apache kam mit dem Zug, limited by GPL prices")], "doc_id bigint, text string")
+    assert license_summary(scan_licenses(other)).first().labels == ""
