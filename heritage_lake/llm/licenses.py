@@ -75,7 +75,7 @@ LICENSES = [
     ("cc-by", "cc by", r"(?:creative commons )?cc by", True),
     ("cc-by", "attribution", r"(?:creative commons )?attribution(?: international)?(?: public)? licen[cs]e", True),
     ("cc-by-sa", "cc by sa", r"(?:creative commons )?cc by sa", True),
-    ("cc-by-sa", "share", r"(?:creative commons )?attribution share ?alike", True),
+    ("cc-by-sa", "attribution share", r"(?:creative commons )?attribution share ?alike", True),
     ("cc-by-nd", "cc by nd", r"(?:creative commons )?cc by nd", True),
     ("cc-by-nd", "noderiv", r"(?:creative commons )?attribution noderiv(?:ative)?s", True),
     ("cc-by-nc", "cc by nc", r"(?:creative commons )?cc by nc", True),
@@ -117,7 +117,7 @@ def license_rules() -> list[Rule]:
         rules += [Rule(label, before + name + _VERSION + after, keyword, priority, weight)
                   for before, after, priority, weight in FORMS]
         full = name if alone else name.removesuffix(_LICENCE_MAY_FOLLOW) + " licen[cs]e"
-        rules.append(Rule(label, full + _VERSION, keyword, 15, 0.7))
+        rules.append(Rule(label, full + _VERSION, keyword if alone else " licen", 15, 0.7))
     return rules + STATEMENTS
 
 
