@@ -26,7 +26,7 @@ SIMILARITY = 0.8
 REGISTERS = 128
 BAND_ROWS = 4
 BANDS = REGISTERS // BAND_ROWS
-# Groups beyond this size are told apart by more registers before their members are compared.
+# Texts that share a band are compared with each other in groups up to this size.
 GROUP_ROWS = 64
 # A signature estimate is off by about 0.035; pairs this far below the threshold are not verified.
 MARGIN = 0.1
@@ -106,64 +106,57 @@ def signatures(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(sign, f"doc_id {id_type}, text_key string, registers binary, bands array<bigint>")
 
 
-def _band_key(bands: str, band: str, width: int) -> Column:
-    """Key of ``width`` neighbouring bands, beginning at ``band`` and going on at the front after the last."""
-    parts = [F.get(bands, (F.col(band) + i) % BANDS) for i in range(width)]
-    return parts[0] if width == 1 else F.xxhash64(F.lit(width), *parts)
+def crowded_bands(texts: DataFrame) -> DataFrame:
+    """``node, keys, company``: texts that share a band with :data:`GROUP_ROWS` or more others, and those bands.
+
+    ``company`` sums the sizes of these groups, so it is largest for the text that most others resemble.
+    """
+    keys = texts.select("node", F.explode("bands").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("rows")).where(F.col("rows") > GROUP_ROWS)
+    return stored(keys.join(sizes, "key").groupBy("node").agg(
+        F.collect_list("key").alias("keys"), F.sum("rows").alias("company")), "near-crowds")
 
 
-def banded_groups(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """``key, part, node, registers``: groups of texts that share a band, of about :data:`GROUP_ROWS` rows at most.
+def head_groups(crowded: DataFrame) -> DataFrame:
+    """``key, part, node``: every crowded text once, with the head of its groups, in parts of about half :data:`GROUP_ROWS` rows.
 
-    A larger group is split by twice as many neighbouring registers, up to all of them.
-    As that parts texts which differ in a few registers, every text of a larger group is
-    also grouped with the group's head: the text that shares its bands with most others.
-    Links between two other texts of a larger group can still be missing, so these groups
-    are returned too, as ``key, node``, or None if there are none.
+    The head of a group is its text with most company; a text of several groups goes to
+    the head with most company among theirs. The head stands in each part.
     """
-    rows = stored(texts.select("node", F.posexplode("bands").alias("band", "key")), "near-bands")
-    groups, stars, crowds, width = None, None, None, 1
-    while True:
-        sizes = rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-        sized = stored(rows.join(sizes, "key").select("node", "band", "key", "rows"), "near-groups")
-        small = sized.where(F.col("rows") <= GROUP_ROWS).select("key", F.lit(0).cast("bigint").alias("part"), "node")
-        groups = small if groups is None else groups.unionByName(small)
-        large = sized.where(F.col("rows") > GROUP_ROWS)
-        if large.isEmpty():
-            break
-        crowds = large.select("key", "node") if crowds is None else crowds
-        company = large.groupBy("node").agg(F.sum("rows").alias("company"))
-        heads = large.join(company, "node").groupBy("key").agg(F.min(F.struct(-F.col("company"), "node"))["node"].alias("head"))
-        star = large.join(heads, "key").where("node <> head").select("node", "head").distinct()
-        stars = star if stars is None else stars.unionByName(star)
-        if width == BANDS:
-            break
-        width *= 2
-        rows = large.select("node", "band").join(texts.select("node", "bands"), "node").select(
-            "node", "band", _band_key("bands", "band", width).alias("key"))
-    if stars is not None:
-        stars = stored(stars.distinct(), "near-stars")
-        parts = F.ceil(F.col("rows") / (GROUP_ROWS // 2))
-        cut = stars.join(stars.groupBy("head").agg(F.count("*").alias("rows")), "head").select(
-            F.col("head").alias("key"), F.pmod(F.xxhash64("node"), parts).alias("part"), "node")
-        groups = groups.unionByName(cut).unionByName(cut.select("key", "part", F.col("key").alias("node")).distinct())
-    return groups.join(texts.select("node", "registers"), "node"), crowds
-
-
-def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
-    """``a, b``: pairs inside a group whose signatures agree in a share of at least ``least`` registers.
+    rows = crowded.select("node", F.explode("keys").alias("key"), F.struct((-F.col("company")).alias("company"), "node").alias("place"))
+    heads = rows.groupBy("key").agg(F.min("place").alias("head"))
+    star = stored(rows.join(heads, "key").groupBy("node").agg(F.min("head")["node"].alias("head")), "near-stars")
+    star = star.where("node <> head")
+    parts = F.ceil(F.col("rows") / (GROUP_ROWS // 2))
+    cut = star.join(star.groupBy("head").agg(F.count("*").alias("rows")), "head").select(
+        F.col("head").alias("key"), F.pmod(F.xxhash64("node"), parts).alias("part"), "node")
+    return cut.unionByName(cut.select("key", "part", F.col("key").alias("node")).distinct())
+
+
+def small_groups(texts: DataFrame) -> DataFrame:
+    """``key, part, node``: up to :data:`GROUP_ROWS` texts that share a band and are not all of one ``component``."""
+    keys = texts.select("node", "component", F.explode("bands").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return keys.join(sizes.where((F.col("rows") <= GROUP_ROWS) & (F.col("low") < F.col("high"))), "key").select(
+        "key", F.lit(0).cast("bigint").alias("part"), "node")
+
+
+def likely_pairs(groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``a, b, sure``: pairs inside a group whose signatures let them be similar enough.
 
     Rows are sorted by group, its head first, and each is compared with all rows that
-    follow it in its group. Texts so alike that their link is all but certain are tied
-    together; of the pairs between tied texts only those that tie them are returned.
+    follow it in its group. Texts of one ``component`` are tied from the start, and those
+    so alike that their link is all but certain (``sure``) are tied together; of the pairs
+    between tied texts only those that tie them are returned.
     """
-    sure = SIMILARITY + MARGIN + 0.02
+    least, certain = similarity - MARGIN, similarity + MARGIN + 0.02
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = None
         for batch in batches:
             rows = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy(),
-                    np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, REGISTERS))
+                    batch.column(3).to_numpy(),
+                    np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, REGISTERS))
             if left is not None:
                 rows = tuple(np.concatenate(x) for x in zip(left, rows))
             # The last group may go on in the next batch.
@@ -177,8 +170,8 @@ def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
         if left is not None:
             yield from found(*left)
 
-    def found(key, part, node, registers):
-        tie = np.arange(len(key))  # tied texts have the same number
+    def found(key, part, node, component, registers):
+        tie = np.unique(component, return_inverse=True)[1]  # tied texts have the same number
         ties, pairs = [], []
         starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (part[1:] != part[:-1])])
         size = np.diff(np.r_[starts, len(key)])
@@ -186,11 +179,13 @@ def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
             many = size[size > place + 1] - place - 1
             heads = np.repeat(starts[size > place + 1] + place, many)
             others = heads + 1 + np.arange(len(heads)) - np.repeat(np.cumsum(many) - many, many)
+            apart = tie[heads] != tie[others]
+            heads, others = heads[apart], others[apart]
             share = (registers[heads] == registers[others]).mean(axis=1)
             near = share >= least
             heads, others, share = heads[near], others[near], share[near]
             pairs.append((heads, others))
-            new = np.flatnonzero((share >= sure) & (tie[heads] != tie[others]))
+            new = np.flatnonzero(share >= certain)
             joined, first = np.unique(tie[others[new]], return_index=True)
             new = new[first]
             ties.append((heads[new], others[new]))
@@ -200,13 +195,14 @@ def likely_pairs(groups: DataFrame, least: float) -> DataFrame:
         if pairs:
             a, b = (np.concatenate(x) for x in zip(*pairs))
             apart = tie[a] != tie[b]
+            sure = np.repeat([False, True], [apart.sum(), sum(len(x) for x, _ in ties)])
             a, b = (np.concatenate([x[apart], *y]) for x, y in zip((a, b), zip(*ties)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(node[a], node[b])), pa.array(np.minimum(node[a], node[b]))],
-                                             names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(node[a], node[b])), pa.array(np.minimum(node[a], node[b])),
+                                              pa.array(sure)], names=["a", "b", "sure"])
 
-    ordered = groups.select("key", "part", "node", "registers").repartition("key", "part").sortWithinPartitions(
-        "key", "part", F.col("node") != F.col("key"), "node")
-    return ordered.mapInArrow(compare, "a bigint, b bigint").distinct()
+    ordered = groups.join(texts, "node").select("key", "part", "node", "component", "registers").repartition(
+        "key", "part").sortWithinPartitions("key", "part", F.col("node") != F.col("key"), "node")
+    return ordered.mapInArrow(compare, "a bigint, b bigint, sure boolean").groupBy("a", "b").agg(F.max("sure").alias("sure"))
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
@@ -225,11 +221,12 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(gather, "node bigint, bag array<bigint>")
 
 
-def crowd_members(crowds: DataFrame, classes: DataFrame) -> DataFrame:
-    """``node, component, weight``: the texts of all groups that hold more than one class, with the size of their class."""
-    placed = crowds.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(placed.join(mixed_keys, "key", "left_semi").select("node", "component").distinct(), "near-crowds")
+def crowd_members(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node, component, weight``: the texts of all crowded bands that hold more than one class, with the size of their class."""
+    placed = crowded.join(classes, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.explode("keys").alias("key"))
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = stored(placed.join(several, "key", "left_semi").select("node", "component").distinct(), "near-crowds")
     return members.join(members.groupBy("component").agg(F.count("*").alias("weight")), "component")
 
 
@@ -239,6 +236,8 @@ def rare_shingle_pairs(members: DataFrame, bags: DataFrame, similarity: float) -
     With the shingles of each text in one order, rarest first, two texts have no more in
     common than what follows their first common shingle in either. So only the first part
     of each text is looked up, and only pairs with enough left to share are returned.
+    The smaller text of a pair must have its first common shingle earlier still (it is
+    ``early`` there), so pages whose own words fill that much never meet in their template.
     """
     sized = bags.select("node", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
     repeated = sized.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -248,15 +247,21 @@ def rare_shingle_pairs(members: DataFrame, bags: DataFrame, similarity: float) -
     first = ordered.select("node", "size", F.size("found").alias("repeated"), F.posexplode("found").alias("at", "entry")).select(
         "node", "size", (F.col("repeated") - F.col("at")).alias("room"), F.col("entry.shingle").alias("shingle"))
     slack = 1e-6
-    first = stored(first.where(F.col("room") + slack >= similarity * F.col("size")).join(members, "node"), "near-rare")
+    early = F.col("room") + slack >= 2 * similarity / (1 + similarity) * F.col("size")
+    first = first.where(F.col("room") + slack >= similarity * F.col("size")).withColumn("early", early)
+    first = stored(first.join(members, "node"), "near-rare")
     # Of two classes at least one is not the largest at a shingle, so its texts look up all others.
     main = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.max(F.struct("weight", "component"))["component"].alias("main"))
-    seeking = first.join(main.where("low < high").select("shingle", "main"), "shingle").where("component <> main")
-    x, y = seeking.alias("x"), first.alias("y")
-    enough = (F.least("x.room", "y.room") + slack) * (1 + similarity) >= similarity * (F.col("x.size") + F.col("y.size"))
-    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough).select(
-        F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+                                        F.max(F.struct("weight", "component"))["component"].alias("main"), F.max("early").alias("some"))
+    seeking = first.join(main.where("low < high and some").select("shingle", "main"), "shingle").where("component <> main")
+
+    def met(x: DataFrame, y: DataFrame) -> DataFrame:
+        x, y = x.alias("x"), y.alias("y")
+        enough = (F.least("x.room", "y.room") + slack) * (1 + similarity) >= similarity * (F.col("x.size") + F.col("y.size"))
+        return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough).select(
+            F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
+
+    return met(seeking.where("early"), first).unionByName(met(seeking.where("not early"), first.where("early"))).distinct()
 
 
 def verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
@@ -280,8 +285,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = stored(signed.join(firsts, "text_key").select("doc_id", "node", "registers", "bands"), "near-members")
     texts = members.where("doc_id = node and bands is not null").dropDuplicates(["node"]).select(
         "node", "registers", "bands")
-    groups, crowds = banded_groups(texts)
-    pairs = stored(likely_pairs(groups, similarity - MARGIN), "near-pairs")
+    # Crowds first: most of their texts resemble one head, and need not be compared with each other then.
+    crowded, alone = crowded_bands(texts), F.col("node").alias("component")
+    crowds = not crowded.isEmpty()
+    pairs = None
+    if crowds:
+        pairs = stored(likely_pairs(head_groups(crowded), texts.select("node", "registers", alone), similarity), "near-pairs")
+        ties = connected_components(pairs.where("sure"))
+        texts = stored(texts.join(ties, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-texts")
+    else:
+        texts = texts.select("*", alone)
+    others = stored(likely_pairs(small_groups(texts), texts.select("node", "registers", "component"), similarity), "near-pairs")
+    pairs = others if pairs is None else pairs.unionByName(others).dropDuplicates(["a", "b"])
 
     def bags_of(nodes: DataFrame) -> DataFrame:
         # The number of texts to verify grows with the corpus, so their ids are merged in, never broadcast.
@@ -291,8 +306,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     links = stored(verified(pairs, bags_of(wanted), similarity), "near-links")
     classes = connected_components(links)
-    if crowds is not None:
-        crowd = stored(crowd_members(crowds, classes), "near-crowds")
+    if crowds:
+        crowd = stored(crowd_members(crowded, classes), "near-crowds")
         if not crowd.isEmpty():
             bags = bags_of(crowd.select("node"))
             more = stored(rare_shingle_pairs(crowd, bags, similarity), "near-pairs")
