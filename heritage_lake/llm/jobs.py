@@ -10,6 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heritage_lake.llm.bit_planes import cluster_vectors
+from heritage_lake.llm.decontaminate import contamination
 from heritage_lake.llm.exact_dedup import exact_duplicates
 from heritage_lake.llm.licenses import license_summary, scan_licenses
 from heritage_lake.llm.line_dedup import remove_repeated_lines
@@ -106,3 +108,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     normalise_archives(spark, raw, archives)
     return write_index(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                                                "archive", "offset", "length", "intact")
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of ``embeddings`` that has 64 finite components."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the ``benchmark`` table, and in which items."""
+    return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -5,7 +5,7 @@ its count, points beyond the count are thinned out, and every register keeps the
 point. Two texts agree in a register with a probability equal to the overlap of their
 multisets. Texts that share a band of registers are compared by signature, and the likely
 pairs are then verified on their whole multisets. Where many texts share a band, as pages
-of one template do, links are also sought by the rarest shingles of each text.
+of one template do, links are also sought by the shingles that set each text apart.
 """
 
 from __future__ import annotations
@@ -222,43 +222,51 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
 
 
 def crowd_members(crowded: DataFrame, classes: DataFrame) -> DataFrame:
-    """``node, component, weight``: the texts of all crowded bands that hold more than one class, with the size of their class."""
-    placed = crowded.join(classes, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), F.explode("keys").alias("key"))
-    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(placed.join(several, "key", "left_semi").select("node", "component").distinct(), "near-crowds")
-    return members.join(members.groupBy("component").agg(F.count("*").alias("weight")), "component")
-
-
-def rare_shingle_pairs(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: every pair of ``members`` from different classes that can be similar enough, by its rarest shingles.
+    """``head, node, component, weight``: the texts of each crowded band that holds more than one class.
 
-    With the shingles of each text in one order, rarest first, two texts have no more in
-    common than what follows their first common shingle in either. So only the first part
-    of each text is looked up, and only pairs with enough left to share are returned.
-    The smaller text of a pair must have its first common shingle earlier still (it is
-    ``early`` there), so pages whose own words fill that much never meet in their template.
+    ``head`` is the text with most company in a band; bands with one head are taken
+    together. ``weight`` is how many of the head's texts are of the same class.
+    """
+    place = F.struct((-F.col("company")).alias("company"), "node").alias("place")
+    placed = crowded.join(classes, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), place, F.explode("keys").alias("key"))
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.min("place")["node"].alias("head")).where("low < high")
+    members = stored(placed.join(several, "key").select("head", "node", "component").distinct(), "near-crowds")
+    return members.join(members.groupBy("head", "component").agg(F.count("*").alias("weight")), ["head", "component"])
+
+
+def odd_shingle_pairs(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: every pair of texts with one head, but from different classes, that can be similar enough.
+
+    With the shingles of each text in one order, two texts have no more in common than
+    what follows their first common shingle in either. So only the first part of each text
+    is looked up, and only pairs with enough left to share are returned. The order begins
+    with the shingles that the head lacks, as these tell its texts apart. The smaller text
+    of a pair must have its first common shingle earlier still (it is ``early`` there), so
+    pages whose own words fill that much never meet in their template.
     """
-    sized = bags.select("node", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
-    repeated = sized.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    ordered = sized.join(repeated, "shingle").groupBy("node", "size").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("found"))
-    # Shingles of one text only come first; "room" counts the shingles from this one on.
-    first = ordered.select("node", "size", F.size("found").alias("repeated"), F.posexplode("found").alias("at", "entry")).select(
-        "node", "size", (F.col("repeated") - F.col("at")).alias("room"), F.col("entry.shingle").alias("shingle"))
     slack = 1e-6
-    early = F.col("room") + slack >= 2 * similarity / (1 + similarity) * F.col("size")
-    first = first.where(F.col("room") + slack >= similarity * F.col("size")).withColumn("early", early)
-    first = stored(first.join(members, "node"), "near-rare")
+    compared = members.join(bags.select("node", "bag"), "node").join(
+        bags.select(F.col("node").alias("head"), F.col("bag").alias("common")), "head")
+    order = F.concat(F.array_sort(F.array_except("bag", "common")), F.array_sort(F.array_intersect("bag", "common")))
+    size = F.size("bag")
+    looked_up = size - F.ceil(similarity * size - slack).cast("int") + 1
+    first = compared.select("head", "node", "component", "weight", size.alias("size"),
+                            F.posexplode(F.slice(order, F.lit(1), F.least(looked_up, size))).alias("at", "shingle"))
+    first = first.withColumn("room", F.col("size") - F.col("at")).withColumn(
+        "early", F.col("room") + slack >= 2 * similarity / (1 + similarity) * F.col("size"))
+    first = stored(first, "near-odd-shingles")
     # Of two classes at least one is not the largest at a shingle, so its texts look up all others.
-    main = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+    main = first.groupBy("head", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.max(F.struct("weight", "component"))["component"].alias("main"), F.max("early").alias("some"))
-    seeking = first.join(main.where("low < high and some").select("shingle", "main"), "shingle").where("component <> main")
+    seeking = first.join(main.where("low < high and some").select("head", "shingle", "main"), ["head", "shingle"]).where("component <> main")
 
     def met(x: DataFrame, y: DataFrame) -> DataFrame:
         x, y = x.alias("x"), y.alias("y")
         enough = (F.least("x.room", "y.room") + slack) * (1 + similarity) >= similarity * (F.col("x.size") + F.col("y.size"))
-        return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough).select(
+        met_at = (F.col("x.head") == F.col("y.head")) & (F.col("x.shingle") == F.col("y.shingle"))
+        return x.join(y, met_at & (F.col("x.component") != F.col("y.component")) & enough).select(
             F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
 
     return met(seeking.where("early"), first).unionByName(met(seeking.where("not early"), first.where("early"))).distinct()
@@ -309,8 +317,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     if crowds:
         crowd = stored(crowd_members(crowded, classes), "near-crowds")
         if not crowd.isEmpty():
-            bags = bags_of(crowd.select("node"))
-            more = stored(rare_shingle_pairs(crowd, bags, similarity), "near-pairs")
+            bags = bags_of(crowd.select("node").distinct())
+            more = stored(odd_shingle_pairs(crowd, bags, similarity), "near-pairs")
             classes = connected_components(links.unionByName(verified(more, bags, similarity)))
     placed = stored(members.join(classes, "node", "left")
                     .select("doc_id", F.coalesce("component", "node").alias("class_id")), "near-classes")

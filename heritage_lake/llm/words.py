@@ -45,10 +45,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    """One hash per run of five words; a shorter text is one shingle, an empty one has none."""
+def shingles(hashes: np.ndarray, words: int = SHINGLE_WORDS) -> np.ndarray:
+    """One hash per run of ``words`` words, five at most; a shorter text is one shingle, an empty one has none."""
     n = len(hashes)
-    size = min(n, SHINGLE_WORDS)
+    size = min(n, words)
     if not size:
         return hashes
     total = np.zeros(n - size + 1, dtype=np.uint64)
