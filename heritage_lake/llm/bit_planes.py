@@ -61,17 +61,22 @@ def dot_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def squared_lengths(a: np.ndarray) -> np.ndarray:
+    """Dot product of every vector in ``a``, given as planes, with itself."""
+    total = np.zeros(len(a), dtype=np.int64)
+    for i in range(a.shape[1]):
+        for j in range(a.shape[1]):
+            total += np.bitwise_count(a[:, i] & a[:, j]).astype(np.int64) << (i + j)
+    return total
+
+
 def _nearest(words: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of the nearest centroid of each vector, the smaller one on a tie, and the squared distance."""
-    length = np.concatenate([np.diagonal(dot_products(x[None], x[None]), axis1=0, axis2=1)[:, 0] for x in centroids])
+    lengths = squared_lengths(centroids)
     cluster, distance = [], []
     for start in range(0, len(words), BLOCK):
         block = words[start:start + BLOCK]
-        own = np.zeros(len(block), dtype=np.int64)
-        for i in range(block.shape[1]):
-            for j in range(block.shape[1]):
-                own += np.bitwise_count(block[:, i] & block[:, j]).astype(np.int64) << (i + j)
-        squared = own[:, None] + length[None, :] - 2 * dot_products(block, centroids)
+        squared = squared_lengths(block)[:, None] + lengths[None, :] - 2 * dot_products(block, centroids)
         cluster.append(squared.argmin(axis=1))
         distance.append(squared.min(axis=1))
     return np.concatenate(cluster), np.concatenate(distance)

@@ -61,9 +61,9 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
 
 def shingle_filter(windows: DataFrame) -> dict[int, bytes]:
     """The bitmap of all shingles in ``windows``, by number of its part; parts without a shingle are left out."""
-    place = F.shiftrightunsigned(F.explode("shingles"), 64 - FILTER_BITS).alias("place")
     # Spark counts parts and bits from one.
-    numbered = windows.select(place).select((F.col("place") + 1).alias("place"))
+    numbered = windows.select(F.explode("shingles").alias("shingle")).select(
+        (F.shiftrightunsigned("shingle", 64 - FILTER_BITS) + 1).alias("place"))
     parts = numbered.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     return {r["part"] - 1: bytes(r["bits"]) for r in parts.collect()}
