@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A value is blank when it is NULL, empty, or made only of Unicode space separators
 # (general category Zs: U+0020, U+00A0, U+1680, U+2000-U+200A, U+202F, U+205F, U+3000).
@@ -35,3 +39,14 @@ def nonblank_or_null(column: str | Column) -> Column:
     """The value itself when it is not blank, otherwise NULL."""
     c = as_column(column)
     return F.when(is_nonblank(c), c)
+
+
+def single_spaced(column: str | Column) -> Column:
+    """The text without outer space separators and with every inner run of them as one plain space."""
+    return F.trim(F.regexp_replace(as_column(column), r"\p{Zs}+", " "))
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """The text in composed Unicode form (NFC), so that equal letters have equal code points. Spark has no such function."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")

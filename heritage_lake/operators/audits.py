@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritage_lake.functions.text import is_blank, is_nonblank, nonblank_or_null
+from heritage_lake.session import stored
 
 
 def museum_quality(records: DataFrame) -> DataFrame:
@@ -68,22 +69,40 @@ def curated_changes(earlier: DataFrame, later: DataFrame, key: str = "id") -> Da
 
     ``change`` is added, removed, changed or unchanged. A record may have several
     versions in a load; a column has changed when the sets of its values differ, NULL
-    being a value. Only the different versions of one record meet in a group.
+    being a value. Each task reduces a record to its lowest and highest version. Where these
+    are equal, as for nearly all records, they are compared at once; the others are compared
+    value by value, so no task ever holds all versions of a record.
     """
     others = [c for c in earlier.columns if c != key]
 
-    def versions(load: DataFrame, name: str) -> DataFrame:
-        return load.groupBy(key).agg(F.collect_set(F.struct(*others)).alias(name))
-
-    def differs(column: str) -> Column:
-        old, new = (F.transform(side, lambda v: v[column]) for side in ("old", "new"))
-        return (F.size(F.array_except(old, new)) > 0) | (F.size(F.array_except(new, old)) > 0)
-
-    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in others]))
+    def ends(load: DataFrame, name: str) -> DataFrame:
+        version = F.struct(*others)
+        return load.groupBy(key).agg(F.struct(F.min(version).alias("low"), F.max(version).alias("high")).alias(name))
+
+    both = ends(earlier, "old").join(ends(later, "new"), key, "full")
+    several = (F.col("old.low") != F.col("old.high")) | (F.col("new.low") != F.col("new.high"))
+    both = stored(both.withColumn("several", F.coalesce("old", "new").isNotNull() & F.coalesce(several, F.lit(False))), "load-changes")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.low.{c}").eqNullSafe(F.col(f"new.low.{c}")), F.lit(c)) for c in others]))
+    single = both.where("not several or old is null or new is null").select(
+        key, F.col("old").isNull().alias("added"), F.col("new").isNull().alias("removed"), differing.alias("columns"))
+
+    def values(load: DataFrame, name: str) -> DataFrame:
+        # Both zeros are one value, as in comparisons.
+        plain = [F.col(c) + F.lit(0.0) if kind in ("double", "float") else F.col(c) for c, kind in load.select(*others).dtypes]
+        each = F.array(*[F.struct(F.lit(c).alias("column"), F.to_json(F.struct(v.alias("v"))).alias("value"))
+                         for c, v in zip(others, plain)])
+        chosen = load.join(both.where("several and old is not null and new is not null").select(key), key, "left_semi")
+        return chosen.select(key, F.inline(each), F.lit(name).alias("load"))
+
+    held = values(earlier, "old").unionByName(values(later, "new")).groupBy(key, "column", "value").agg(
+        F.min("load").alias("first"), F.max("load").alias("last"))
+    uneven = held.groupBy(key).agg(F.collect_set(F.when(F.col("first") == F.col("last"), F.col("column"))).alias("uneven"))
+    mixed = uneven.select(key, F.lit(False).alias("added"), F.lit(False).alias("removed"), F.filter(
+        F.array(*[F.lit(c) for c in others]), lambda c: F.array_contains("uneven", c)).alias("columns"))
+    compared = single.unionByName(mixed)
     nothing = F.array().cast("array<string>")
-    both = versions(earlier, "old").join(versions(later, "new"), key, "full")
-    compared = both.select(key, F.col("old").isNull().alias("added"), F.col("new").isNull().alias("removed"),
-                           F.coalesce(changed, nothing).alias("changed_columns"))
     change = (F.when(F.col("added"), "added").when(F.col("removed"), "removed")
-              .when(F.size("changed_columns") > 0, "changed").otherwise("unchanged"))
-    return compared.select(key, change.alias("change"), "changed_columns")
+              .when(F.size("columns") > 0, "changed").otherwise("unchanged"))
+    return compared.select(key, change.alias("change"), F.when(F.col("added") | F.col("removed"), nothing).otherwise(
+        F.col("columns")).alias("changed_columns"))

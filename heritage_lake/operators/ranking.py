@@ -14,6 +14,10 @@ from heritage_lake.operators.limits import top_k
 # Report keys of the curated table and how many top values each report keeps.
 REPORT_KEYS: dict[str, int] = {"museum_name": 20, "typology_name": 20, "periodStr": 30}
 
+# Up to this k Spark cuts the rows of a ranking in each task by itself (spark.sql.optimizer.windowGroupLimitThreshold).
+PLANNED_CUT = 1000
+RANKING_PARTS = 256
+
 
 def top_values(df: DataFrame, key: str, k: int, name: str = "objects") -> DataFrame:
     """The ``k`` most frequent non-blank values of ``key`` with their row counts.
@@ -64,8 +68,8 @@ def ranked_values(df: DataFrame, ks: Mapping[str, int] = REPORT_KEYS,
     ties ordered by value. The filter on the largest k lets Spark cut every task's
     partial result to k rows per dimension before the shuffle by dimension, so that
     shuffle moves at most k rows per task and dimension, however many values exist.
-    Above Spark's window group limit threshold that cut is not planned, so each
-    dimension is then reduced by its own top-k merge first. Either way the final
+    Spark plans that cut for small k only. For a larger k each dimension is dealt into
+    :data:`RANKING_PARTS` parts that are cut to k rows on their own. Either way the final
     ranking of a dimension sees at most k rows from each task, never all its values.
     """
     if not ks:
@@ -75,6 +79,11 @@ def ranked_values(df: DataFrame, ks: Mapping[str, int] = REPORT_KEYS,
     counted = value_distributions(df, list(ks), name)
     order = Window.partitionBy("dimension").orderBy(F.desc(name), F.asc("value"))
     largest = max(ks.values())
+    if largest > PLANNED_CUT:
+        part = F.pmod(F.xxhash64("value"), F.lit(RANKING_PARTS))
+        within = Window.partitionBy("dimension", "part").orderBy(F.desc(name), F.asc("value"))
+        counted = counted.withColumn("part", part).withColumn("place", F.row_number().over(within)).where(
+            F.col("place") <= largest).drop("part", "place")
     ranked = counted.withColumn("rank", F.row_number().over(order))
     own_k = F.create_map(*[x for key, k in ks.items() for x in (F.lit(key), F.lit(k))])[F.col("dimension")]
     return ranked.where(F.col("rank") <= largest).where(F.col("rank") <= own_k)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from heritage_lake.operators.audits import arrival_audit, author_index, curated_changes, museum_quality
 from heritage_lake.operators.counting import count_clean, curation_counts, require_rows, row_count, value_counts
+from heritage_lake.operators.duplicates import duplicate_objects
+from heritage_lake.operators.history import record_history
 from heritage_lake.operators.limits import (
     DEFAULT_CAP,
     DEFAULT_LIMITS,
@@ -27,6 +29,8 @@ from heritage_lake.operators.limits import (
     top_k,
 )
 from heritage_lake.operators.latest import latest_records
+from heritage_lake.operators.measures import implausible_measures
+from heritage_lake.operators.museums import museum_partners, museum_register
 from heritage_lake.operators.profiling import schema_profile
 from heritage_lake.operators.projection import flatten_structs, project_rename, to_curated
 from heritage_lake.operators.ranking import (
@@ -39,6 +43,8 @@ from heritage_lake.operators.ranking import (
     top_values,
     value_distributions,
 )
+from heritage_lake.operators.search import catalogue_search
+from heritage_lake.operators.timeline import objects_per_decade
 from heritage_lake.functions.text import is_blank, is_nonblank
 from heritage_lake.plans.etl import curate, run_etl
 from heritage_lake.plans.refresh import refresh_catalogue
@@ -49,11 +55,21 @@ from heritage_lake.sources.csv import read_report, report_path, write_report
 from heritage_lake.sources.manifest import MANIFEST_DATASET, mark_source
 from heritage_lake.sources.parquet import read_curated, read_raw, verify_write, write_checked
 from heritage_lake.streaming.counts import museum_counts_stream, snapshot_path
+from heritage_lake.streaming.deliveries import delivery_log_stream, delivery_sessions, unique_records_stream
 from heritage_lake.streaming.ingest import curate_stream, infer_arrival_schema, ingest_stream, run_to_end
 
 RAW_TABLE = "museum_objects"
 CURATED_TABLE = "curated_objects"
 ARRIVALS_TABLE = "object_arrivals"
+OFFICIAL_TABLE = "official_objects"
+
+EXAMPLE_SEARCHES = (
+    "портрет женщины в костюме",
+    "серебряная монета",
+    "чайник расписной",
+    "вид улицы города",
+    "надпись на обороте чернилами",
+)
 
 # Museum names are few beside the records, so the running counts need few state partitions.
 STATE_PARTITIONS = 16
@@ -302,13 +318,50 @@ def changes_before_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``report, text``: the four report files of the official catalogue, as written."""
     out = run_dir(spark, "report_texts")
-    run_reports(spark, table_path(data_dir, "official_objects"), out)
+    run_reports(spark, table_path(data_dir, OFFICIAL_TABLE), out)
     names = [SUMMARY_REPORT, *RANKING_REPORTS.values()]
     files = spark.read.text([report_path(out, name) for name in names], wholetext=True)
     report = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.csv)/[^/]*$", 1)
     return files.select(report.alias("report"), F.col("value").alias("text"))
 
 
+def repeated_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records that seem to describe one object under different ids, grouped for review."""
+    return duplicate_objects(_raw(spark, data_dir))
+
+
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each record, from the raw catalogue and the arrivals, with the time it was valid."""
+    raw = _raw(spark, data_dir)
+    arrived = spark.read.parquet(table_path(data_dir, ARRIVALS_TABLE)).select(*raw.columns)
+    return record_history(raw.unionByName(arrived))
+
+
+def search_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best 20 curated records for each of :data:`EXAMPLE_SEARCHES`."""
+    return catalogue_search(_curated(spark, data_dir), EXAMPLE_SEARCHES)
+
+
+def register_of_museums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Museum codes with their usual and legal names, holdings and namesakes."""
+    return museum_register(_curated(spark, data_dir), read_curated(spark, table_path(data_dir, OFFICIAL_TABLE)))
+
+
+def collection_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many curated objects may date from each decade."""
+    return objects_per_decade(_curated(spark, data_dir))
+
+
+def doubtful_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated sizes and weights that are far from usual for their typology."""
+    return implausible_measures(_curated(spark, data_dir))
+
+
+def partners_by_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The museums that share most makers with each museum."""
+    return museum_partners(_curated(spark, data_dir))
+
+
 # Streams over the arrivals table. The arrivals table is watched for files,
 # and each job runs the stream until the files present are done.
 
@@ -366,3 +419,17 @@ def update_from_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated catalogue brought up to date with all arrived files, one row per record."""
     etl = update_catalogue(spark, table_path(data_dir, RAW_TABLE), _arrivals(data_dir), run_dir(spark, "catalogue_update"))
     return spark.read.parquet(etl.path)
+
+
+def unique_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrived record versions, each once, in a checkpointed raw layer; returns that layer."""
+    out = run_dir(spark, "unique_arrivals")
+    run_to_end(unique_records_stream(spark, _arrivals(data_dir), out, available_now=True, state_partitions=STATE_PARTITIONS))
+    return spark.read.parquet(out)
+
+
+def deliveries_per_museum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions in which each museum delivered records, from a streamed log of the arrivals."""
+    out = run_dir(spark, "delivery_log")
+    run_to_end(delivery_log_stream(spark, _arrivals(data_dir), out, available_now=True))
+    return delivery_sessions(spark.read.parquet(out))

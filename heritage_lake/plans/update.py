@@ -28,8 +28,10 @@ def update_catalogue(spark: SparkSession, raw_path: str, arrivals_path: str, out
     arrived = spark.read.schema(known.schema).parquet(f"{base}/arrived")
     # Written once, so that the gate and the curated write do not each shuffle all versions.
     newest = run_dir(spark, "newest_records")
-    latest_records(known.unionByName(arrived)).write.parquet(newest)
-    etl = run_etl(spark, newest, f"{base}/curated")
-    delete_own(spark, newest)
+    try:
+        latest_records(known.unionByName(arrived)).write.parquet(newest)
+        etl = run_etl(spark, newest, f"{base}/curated")
+    finally:
+        delete_own(spark, newest)
     write_reports(spark.read.parquet(etl.path), f"{base}/reports", rows=etl.check.rows_written)
     return etl

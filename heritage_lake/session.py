@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library uses. Timestamps are written and shown in UTC,
 # and adaptive execution re-plans shuffles (partition coalescing, skew splits) at run time.
@@ -58,3 +58,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` inside :func:`shared_dir`."""
     return f"{shared_dir(spark)}/heritage_lake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to :func:`shared_dir` and read back, so that later steps don't repeat its work."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heritage_lake.sources.swap import staging_path, swap_in
+
 # Writer and reader options for reports a spreadsheet or pandas can read: a header
 # line, double quotes escaped by doubling them, no trimming, backslash as plain text.
 CSV_OPTIONS = {
@@ -26,10 +28,13 @@ def write_report(df: DataFrame, path: str) -> str:
     """Write a small report as one CSV file in the order of ``df``.
 
     Reports are top-k results or a few summary rows, so one task writes them. The
-    report's own dataset at ``path`` is replaced and nothing else. An empty report
-    still gets its header line.
+    report's own dataset at ``path`` is replaced once the new one is complete, so a failed
+    run leaves the earlier report as it was; that one moves to ``_replaced`` beside it. An
+    empty report still gets its header line.
     """
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    staged = staging_path(path)
+    df.coalesce(1).write.options(**CSV_OPTIONS).csv(staged)
+    swap_in(df.sparkSession, staged, path)
     return path
 
 

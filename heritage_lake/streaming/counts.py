@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from heritage_lake.functions.text import is_nonblank
 from heritage_lake.sources.swap import delete_own, staging_path, swap_in
-from heritage_lake.streaming.ingest import checkpoint_path, read_raw_stream, start_trigger
+from heritage_lake.streaming.ingest import checkpoint_path, read_raw_stream, start_trigger, state_session
 
 SNAPSHOT = "snapshot"
 
@@ -80,10 +80,6 @@ def museum_counts_stream(spark: SparkSession, input_dir: str, output_dir: str,
     number or leave it unset.
     """
     if state_partitions:
-        settings, spark = spark.conf.getAll, spark.newSession()
-        for key, value in settings.items():
-            if spark.conf.isModifiable(key):
-                spark.conf.set(key, value)
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        spark = state_session(spark, state_partitions)
     counts = museum_counts(read_raw_stream(spark, input_dir, schema, path_glob, max_files_per_trigger))
     return write_snapshots(counts if k is None else top_museum_counts(counts, k), output_dir, available_now)

@@ -114,6 +114,16 @@ def curate_stream(spark: SparkSession, input_dir: str, output_dir: str, schema:
     return append_parquet(curated, output_dir, available_now)
 
 
+def state_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A child session with the same settings, whose streams keep their state in ``partitions`` partitions."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if child.conf.isModifiable(key):
+            child.conf.set(key, value)
+    child.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return child
+
+
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for a bounded query to finish; raise its error, or on timeout stop it and fail."""
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-TABLES = ("museum_objects", "curated_objects", "object_arrivals")
+TABLES = ("museum_objects", "curated_objects", "object_arrivals", "official_objects")
 
 
 def _norm(value):
