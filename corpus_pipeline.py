@@ -3,11 +3,15 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; :func:`run` writes every
 result as Parquet and hands it to the next stage. All stages but the last return the columns
 of ``docs``.
+
+Documents are told apart by ``doc_id``. One without an id can't be scored or referred to and
+goes in the first stage. Rows that repeat whole are one document, and one of them is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from heritage_lake.llm import jobs
 from heritage_lake.llm.line_dedup import remove_repeated_lines
@@ -21,7 +25,7 @@ LANGUAGE_WEIGHTS = {"en": 0.58, "de": 0.16, "fr": 0.16, "es": 0.10}
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
+    """Drops the documents that the quality classifier rejects, and those without an id."""
     accepted = jobs.quality_scores(docs, read_table(spark, data_dir, "labels")).where("predicted = 1")
     return docs.join(accepted.select("doc_id").distinct(), "doc_id", "left_semi")
 
@@ -37,24 +41,34 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keeps one document of each group of near duplicates, and one row of each document."""
+    kept = docs.join(near_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draws documents at rates that bring the languages to :data:`LANGUAGE_WEIGHTS`.
 
     Documents of a scarce language appear several times, so that the others need not
-    shrink to it. Languages without a weight keep their present share.
+    shrink to it. Languages without a weight keep their present share. If no document has
+    a language, all stay as they are.
     """
+    if docs.where("lang is not null").isEmpty():
+        return docs
     rates = mixing_rates(docs, docs.selectExpr("doc_id", "text", "lang as domain"), LANGUAGE_WEIGHTS, keep_others=True)
     drawn = rates.where("copies > 0").selectExpr("doc_id", "explode(sequence(1, copies)) as copy").distinct()
     return docs.join(drawn, "doc_id").select(*[docs[c] for c in docs.columns])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id, n_pieces, pieces, lossless``: a sampled segmentation of each document that is left."""
-    return encode_pieces(docs, jobs.piece_model()).selectExpr("doc_id", "size(pieces) as n_pieces", "pieces", "lossless")
+    """``doc_id, n_pieces, pieces, lossless``: a sampled segmentation of each document that is left.
+
+    A document that mixing has drawn several times is segmented anew each time.
+    """
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
+    numbered = docs.select("doc_id", "text", copy.alias("copy"))
+    pieces = encode_pieces(numbered, jobs.piece_model(), copy=F.col("copy"))
+    return pieces.selectExpr("doc_id", "size(pieces) as n_pieces", "pieces", "lossless")
 
 
 STAGES = [

@@ -93,6 +93,11 @@ FORMS = [
     (r"licen[cs]e (?:is )?", r"", 30, 0.8),
     (r"", r" (?:version |v)[0-9]+", 20, 0.8),
 ]
+# Of the names that have other meanings, those that a version number makes clear. Others may be followed by
+# the version of a program ("Apache version 2.4") or of anything else (German "mit Version 10").
+CLEAR_WITH_VERSION = {"gpl", "mpl"}
+# Words of a text that are searched at a time, and the words around them that are looked at too.
+STRETCH, MARGIN = 2000, 64
 _LICENCE_MAY_FOLLOW = "(?: licen[cs]e)?"
 # What may follow any name.
 _VERSION = r"(?: version)?(?: v?[0-9]+(?: [0-9]+)?)?(?: or (?:any )?later(?: version)?)?"
@@ -107,6 +112,24 @@ STATEMENTS = [
     Rule("gpl", r"you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e",
          "redistribute", 70, 1.0),
     Rule("proprietary", r"proprietary and confidential", "proprietary", 10, 0.7),
+    Rule("gpl", r"this program is free software you can redistribute it and or modify it", "redistribute", 70, 0.9),
+    Rule("lgpl", r"you can redistribute it and or modify it under the terms of the gnu lesser general public licen[cs]e",
+         "redistribute", 75, 1.0),
+    Rule("apache", r"you may not use this file except in compliance with the licen[cs]e", "except in compliance", 70, 0.9),
+    Rule("mit", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions",
+         "permission notice", 70, 1.0),
+    Rule("bsd", r"redistributions of source code must retain the above copyright notice", "redistributions", 70, 0.9),
+    Rule("isc", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+         "permission to use", 75, 1.0),
+    Rule("mpl", r"this source code form is subject to the terms of the mozilla public licen[cs]e", "source code form", 70, 1.0),
+    Rule("epl", r"made available under the terms of the eclipse public licen[cs]e", "eclipse", 70, 1.0),
+    Rule("boost", r"to any person or organization obtaining a copy of the software and accompanying documentation",
+         "accompanying documentation", 70, 1.0),
+    Rule("zlib", r"altered source versions must be plainly marked as such", "plainly marked", 70, 1.0),
+    Rule("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered", 70, 1.0),
+    Rule("cc0", r"has dedicated the work to the public domain by waiving", "by waiving", 70, 1.0),
+    Rule("openssl", r"this product includes software developed by the openssl project", "openssl", 70, 1.0),
+    Rule("ofl", r"this font software is licen[cs]ed under the sil open font licen[cs]e", "font software", 70, 1.0),
 ]
 
 
@@ -115,7 +138,7 @@ def license_rules() -> list[Rule]:
     rules = [Rule(label, phrase, phrase, 0, 0.6, True) for phrase, label in BASE_PHRASES.items()]
     for label, keyword, name, alone in LICENSES:
         rules += [Rule(label, before + name + _VERSION + after, keyword, priority, weight)
-                  for before, after, priority, weight in FORMS]
+                  for before, after, priority, weight in FORMS if before or alone or label in CLEAR_WITH_VERSION]
         full = name if alone else name.removesuffix(_LICENCE_MAY_FOLLOW) + " licen[cs]e"
         rules.append(Rule(label, full + _VERSION, keyword if alone else " licen", 15, 0.7))
     return rules + STATEMENTS
@@ -125,6 +148,24 @@ def _spaces(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _stretches(words: Column) -> Column:
+    """Structs of ``start`` and ``words``: a text in stretches of :data:`STRETCH` words and :data:`MARGIN` more on either side.
+
+    Detections are compared with others of their stretch only, so the work grows with the
+    length of a text. No statement is longer than the margin.
+    """
+    each = F.split(F.trim(words), " ")
+
+    def cut(start: Column) -> Column:
+        first = F.greatest(start - MARGIN, F.lit(0))
+        part = F.slice(each, first + 1, start + STRETCH + MARGIN - first)
+        return F.struct(start.alias("start"), first.alias("first"), F.concat(F.lit(" "), F.array_join(part, " "), F.lit(" ")).alias("words"))
+
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("first"), words.alias("words")))
+    count = _spaces(words) - 1
+    return F.when(count <= STRETCH, whole).otherwise(F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(STRETCH)), cut))
+
+
 def _places(words: Column, rule: Column) -> Column:
     """All detections of one rule, left to right, as structs that begin and end at a word number.
 
@@ -150,7 +191,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     """``doc_id, n_words, detections`` for every row of ``docs``.
 
     ``detections`` are structs of first and last word (from 0), label, priority, weight,
-    ``base`` and ``kept``; the suppressed ones are listed too. A text without words has none.
+    ``base`` and ``kept``; the suppressed ones are listed too. A text without words has
+    none, as has a null text. Texts may be of any length (see :func:`_stretches`).
     """
     rules = license_rules() if rules is None else rules
     table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.pattern).alias("pattern"),
@@ -160,11 +202,16 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     gate = "|".join(sorted({r.keyword for r in rules}))
     worded = docs.select("doc_id", F.regexp_replace(F.concat(F.lit(" "), ascii_lower("text"), F.lit(" ")),
                                                     r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ").alias("words"))
-    tried = F.filter(table, lambda r: F.contains(F.col("words"), r["keyword"]))
-    found = F.when(F.col("words").rlike(gate), F.flatten(F.transform(tried, lambda r: _places(F.col("words"), r))))
-    empty = F.array().cast("array<struct<first:int,last:int,label:string,priority:int,weight:double,base:boolean>>")
-    found = worded.select("doc_id", (_spaces(F.col("words")) - 1).cast("bigint").alias("n_words"),
-                          F.coalesce(found, empty).alias("found"))
+
+    def detected(part: Column) -> Column:
+        tried = F.filter(table, lambda r: F.contains(part["words"], r["keyword"]))
+        return F.struct(part["start"].alias("start"), part["first"].alias("first"), F.flatten(
+            F.transform(tried, lambda r: _places(part["words"], r))).alias("found"))
+
+    empty = F.array().cast("array<struct<start:int,first:int,found:array<struct<"
+                           "first:int,last:int,label:string,priority:int,weight:double,base:boolean>>>>")
+    found = F.when(F.col("words").rlike(gate), F.transform(_stretches(F.col("words")), detected))
+    found = worded.select("doc_id", (_spaces(F.col("words")) - 1).cast("bigint").alias("n_words"), F.coalesce(found, empty).alias("parts"))
 
     def inside(a: Column, b: Column) -> Column:
         """a lies in b, which is longer or has more priority, and no less of it."""
@@ -172,8 +219,15 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
         return ((b["first"] <= a["first"]) & (a["last"] <= b["last"]) & (b["priority"] >= a["priority"])
                 & (longer | (b["priority"] > a["priority"])))
 
-    return found.select("doc_id", "n_words", F.transform("found", lambda a: a.withField(
-        "kept", ~F.exists("found", lambda b: inside(a, b)))).alias("detections"))
+    def judged(part: Column) -> Column:
+        """The detections that begin in the stretch itself, with their places in the text."""
+        own = F.filter(part["found"], lambda a: (a["first"] + part["first"]).between(part["start"], part["start"] + STRETCH - 1))
+        return F.transform(own, lambda a: F.struct(
+            (a["first"] + part["first"]).alias("first"), (a["last"] + part["first"]).alias("last"),
+            *[a[name].alias(name) for name in ("label", "priority", "weight", "base")],
+            (~F.exists(part["found"], lambda b: inside(a, b))).alias("kept")))
+
+    return found.select("doc_id", "n_words", F.flatten(F.transform("parts", judged)).alias("detections"))
 
 
 def license_summary(scanned: DataFrame) -> DataFrame:

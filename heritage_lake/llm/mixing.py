@@ -8,6 +8,7 @@ domain match the targets.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -151,6 +152,8 @@ def fit_rates(shares: DataFrame, domains: list[str], targets: Mapping[str, float
         if np.abs(residual).max() <= tolerance * budget:
             break
         steps.append(residual / np.maximum(present, 1e-9))
+    else:
+        warnings.warn(f"expected shares are off their targets by up to {np.abs(residual).max() / budget:.3f} after {rounds} rounds")
     return _rate(steps, budget, most)
 
 

@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritage_lake.llm.words import mixed
@@ -188,13 +188,17 @@ def worker_lattice(model_file: str, sharpness: float = 1.0) -> PieceLattice:
     return PieceLattice(model_file, sharpness)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0, copy: Column | None = None) -> DataFrame:
     """``doc_id, pieces, lossless``: a sampled segmentation of every whole text, as piece ids.
 
     ``seed`` gives another sample, for instance in another epoch. ``lossless`` says that
     the pieces decode to the text. An empty text has no pieces, a null text null ones.
+    Rows with one ``doc_id`` are segmented alike, unless ``copy`` numbers them from 0.
     """
-    source = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
+    key = F.xxhash64(F.lit(seed), "doc_id")
+    if copy is not None:
+        key = F.when(copy > 0, F.xxhash64(F.lit(seed), "doc_id", copy)).otherwise(key)
+    source = docs.select("doc_id", "text", key.alias("key"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = worker_lattice(model_file, sharpness)

@@ -34,7 +34,8 @@ def edited_map(sizes: dict[int, int], shards: int, current: dict[int, int] | Non
 
     Slots without a shard go to the emptiest one, largest first. Then the fullest shard
     gives slots to the emptiest one while that narrows the gap between them and the gap
-    is over ``tolerance`` of the mean.
+    is over ``tolerance`` of the mean. Slots without bytes are shared out by number, so
+    that records which fill them later spread over all shards.
     """
     placed = {s: k for s, k in (current or {}).items() if s in sizes and k < shards}
     load = [0] * shards
@@ -42,7 +43,7 @@ def edited_map(sizes: dict[int, int], shards: int, current: dict[int, int] | Non
         load[shard] += sizes[slot]
     heap = [(b, k) for k, b in enumerate(load)]
     heapq.heapify(heap)
-    for slot in sorted(sizes.keys() - placed.keys(), key=lambda s: (-sizes[s], s)):
+    for slot in sorted((s for s in sizes.keys() - placed.keys() if sizes[s]), key=lambda s: (-sizes[s], s)):
         used, shard = heapq.heappop(heap)
         placed[slot], load[shard] = shard, used + sizes[slot]
         heapq.heappush(heap, (load[shard], shard))
@@ -62,6 +63,19 @@ def edited_map(sizes: dict[int, int], shards: int, current: dict[int, int] | Non
         placed[slot] = spare
         load[full] -= sizes[slot]
         load[spare] += sizes[slot]
+    unused: list[list[int]] = [[] for _ in range(shards)]
+    waiting = []
+    for slot in sorted(s for s in sizes if not sizes[s]):
+        (unused[placed[slot]] if slot in placed else waiting).append(slot)
+    least, more = divmod(len(waiting) + sum(map(len, unused)), shards)
+    for n, shard in enumerate(sorted(range(shards), key=lambda k: -len(unused[k]))):
+        share = least + (n < more)
+        waiting += unused[shard][share:]
+        unused[shard] = unused[shard][:share]
+    for slot in waiting:
+        shard = min(range(shards), key=lambda k: len(unused[k]))
+        unused[shard].append(slot)
+        placed[slot] = shard
     return placed
 
 

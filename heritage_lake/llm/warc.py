@@ -13,12 +13,14 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Shorter payloads are always stored: a reference to another record would take as much room.
 REVISIT_BYTES = 100
-RECORDS_PER_ARCHIVE = 20_000
+# An archive is closed once its records reach this size before compression, so it is larger by one record at most.
+ARCHIVE_BYTES = 256 << 20
 _BATCH_BYTES = 4 << 20
 _READ_BYTES = 1 << 16
 INDEX_COLUMNS = ("archive string, offset bigint, length bigint, page_id bigint, record_type string, refers_to bigint, "
@@ -31,6 +33,7 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
     Of equal payloads of :data:`REVISIT_BYTES` or more, the one with the smallest
     ``page_id`` is stored as a response and the others refer to it. A null html is an
     empty payload, a null url an empty one; spaces and control characters in a url are encoded.
+    A page without an id is stored as a response of its own; pages that share an id share the name.
     """
     payload = F.coalesce("html", F.lit(""))
     hashed = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7f]", "%20").alias("url"),
@@ -59,9 +62,25 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Writes records as archives that are one gzip stream each; the line separator closes a record."""
-    (records.select("record").write.option("compression", "gzip").option("lineSep", "\r\n\r\n")
-     .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
+    """Writes records as archives that are one gzip stream each; the line separator closes a record.
+
+    Every task fills archives up to :data:`ARCHIVE_BYTES`, in folders named by their number in the task.
+    """
+    limit = ARCHIVE_BYTES
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = archive = 0
+        for batch in batches:
+            numbers = []
+            for length in pc.binary_length(batch.column(0)).to_pylist():
+                if size >= limit:
+                    size, archive = 0, archive + 1
+                numbers.append(archive)
+                size += length
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(numbers, pa.int32())], names=["record", "archive"])
+
+    numbered = records.select("record").mapInArrow(number, "record string, archive int")
+    numbered.write.partitionBy("archive").option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path)
 
 
 def inflated(data: bytes) -> Iterator[tuple[int, int, bytes]]:

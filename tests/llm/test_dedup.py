@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from heritage_lake.llm.components import connected_components
+from heritage_lake.operators.components import connected_components
 from heritage_lake.llm.exact_dedup import exact_duplicates
 from heritage_lake.llm.line_dedup import remove_repeated_lines
 from heritage_lake.llm.near_dedup import bag_signatures, near_duplicates
@@ -128,3 +128,43 @@ def test_later_copies_of_line_runs_go(spark):
     assert {line for t in before.values() for line in (t or "").split("\n") if line.strip()} <= survivors
     assert all(sum(run.words for run in r.removed_runs) >= 20 for r in after.values() if r.removed_runs and r.doc_id != 46)
     assert remove_repeated_lines(empty(spark)).count() == 0
+
+
+def brute_line_cuts(docs, least):
+    """Texts after cutting, by trying every run of lines that just reaches ``least`` words."""
+    lines = {i: [(p, line.strip(" \t\r")) for p, line in enumerate((t or "").split("\n")) if line.strip(" \t\r")] for i, t in docs}
+    runs = {}
+    for i in sorted(lines):
+        own = lines[i]
+        sizes = [len(line.split()) for _, line in own]
+        spans = set()
+        for k in range(len(own)):
+            ends = [e for e in range(k + 1, len(own) + 1) if sum(sizes[k:e]) >= least]
+            starts = [b for b in range(k, -1, -1) if sum(sizes[b:k + 1]) >= least]
+            spans |= {(k, ends[0])} if ends else set()
+            spans |= {(starts[0], k + 1)} if starts else set()
+        for a, b in spans:
+            runs.setdefault(tuple(line for _, line in own[a:b]), []).append((i, a, b))
+    cut = {i: set() for i in lines}
+    for found in runs.values():
+        first, *copies = sorted(found)
+        for i, a, b in copies:
+            cut[i].update(range(max(a, first[2]) if i == first[0] else a, b))
+    out = {}
+    for i, text in docs:
+        # Blank lines between two lines that go, go too.
+        own, gone = [p for p, _ in lines[i]], set()
+        for k in cut[i]:
+            gone.update(range(own[k], (own[k + 1] if k + 1 in cut[i] else own[k] + 1)))
+        out[i] = text and "\n".join(line for p, line in enumerate(text.split("\n")) if p not in gone)
+    return out
+
+
+def test_line_cuts_equal_brute_force(spark):
+    rng = random.Random(8)
+    stock = [" ".join(f"w{rng.randrange(40)}" for _ in range(rng.choice([1, 2, 5, 9, 21]))) for _ in range(14)]
+    stock += ["Total" + " " * 25 + "12", "", "\tindented  twice"]
+    docs = [(i, "\n".join(rng.choice(stock) for _ in range(rng.randrange(14)))) for i in range(60)]
+    docs += [(100, "Total" + " " * 25 + "12"), (101, None)]
+    found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string"), min_words=20).collect()
+    assert {r.doc_id: r.text for r in found} == brute_line_cuts(docs, 20)

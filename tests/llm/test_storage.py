@@ -3,14 +3,17 @@
 import gzip
 import hashlib
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 
 import corpus_pipeline
+from heritage_lake.llm.jobs import document_shards
 from heritage_lake.llm.neighbours import nearest
-from heritage_lake.llm.sharding import edited_map, place_documents, read_map, sized_documents, write_map
+from heritage_lake.llm.sharding import edited_map, place_documents, read_map, sized_documents, slot_sizes, write_map
 from heritage_lake.llm.warc import normalise_archives, page_records, write_archives, write_index
-from tests.llm.rows import corpus, with_clashes
+from tests.llm.rows import corpus, empty, with_clashes
 
 
 def test_maps_are_even_and_edited_sparingly():
@@ -40,6 +43,47 @@ def test_places_in_shards_have_no_gaps(spark, scratch):
     assert all(sorted(x) == list(range(len(x))) for x in places.values())
 
 
+def test_slots_without_bytes_are_shared_out(spark):
+    docs = spark.range(10_000).selectExpr("id as doc_id", "repeat('x', int(id % 50)) as text")
+    sized = sized_documents(docs)
+    early = {s: size for s, (size, _) in slot_sizes(sized.where("doc_id < 1000")).items()}
+    first = edited_map(early, 40)
+    empties = Counter(first[s] for s in early if not early[s])
+    assert len(empties) == 40 and max(empties.values()) - min(empties.values()) <= 1
+    grown = edited_map(early, 41, first)
+    empties = Counter(grown[s] for s in early if not early[s])
+    assert len(empties) == 41 and max(empties.values()) - min(empties.values()) <= 1
+    load = Counter()
+    for slot, (size, _) in slot_sizes(sized).items():
+        load[first[slot]] += size
+    assert max(load.values()) < 1.4 * sum(load.values()) / 40  # ten times the documents by the first map
+
+
+def test_sharding_query_against_brute_force(spark, scratch):
+    docs = corpus(spark)
+    texts = sorted((r.doc_id, (r.text or "").encode()) for r in docs.collect())
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = document_shards(spark, scratch).collect()
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in rows) == sorted((i, len(t) + 16, zlib.crc32(t)) for i, t in texts)
+    places = {}
+    for r in rows:
+        places.setdefault(r.shard, []).append(r.slot)
+    assert all(sorted(p) == list(range(len(p))) for p in places.values()) and set(places) <= set(range(40))
+    empty(spark).write.parquet(f"{scratch}/none/documents.parquet")
+    assert document_shards(spark, f"{scratch}/none").count() == 0
+
+
+def test_archives_are_bounded_in_bytes(spark, scratch, monkeypatch):
+    monkeypatch.setattr("heritage_lake.llm.warc.ARCHIVE_BYTES", 3_000_000)
+    pages = spark.range(12).selectExpr("if(id = 11, null, id) as page_id", "'u' as url", "repeat(string(id), 1000000) as html").coalesce(1)
+    write_archives(page_records(pages), f"{scratch}/raw")
+    archives = spark.read.format("binaryFile").load(f"{scratch}/raw").select("content").collect()
+    sizes = [len(gzip.decompress(a.content)) for a in archives]
+    assert len(sizes) >= 4 and max(sizes) < 4_100_000 + 2_000_000
+    normalise_archives(spark, f"{scratch}/raw", f"{scratch}/records")
+    assert {r.page_id for r in write_index(spark, f"{scratch}/records").collect()} == {*range(11), None}
+
+
 def test_archives_round_trip(spark, scratch):
     html = "<p>é\r\n\r\nWARC/1.1</p>" * 9
     pages = [(5, "http://a b\r\n", html), (3, None, html), (9, "u", html), (4, "u", "short"), (6, "u", "short"), (7, "u", None),
@@ -103,3 +147,19 @@ def test_a_scarce_language_does_not_shrink_the_others(spark):
     found = {lang: sum(r.lang == lang for r in mixed) for lang in sizes}
     assert abs(len(mixed) - 1000) < 60 and abs(found["it"] - 130) < 15
     assert abs(found["es"] - 87) < 15 and len({r.doc_id for r in mixed if r.lang == "en"}) > 450
+
+
+def test_pipeline_of_odd_documents(spark, data_root):
+    docs = with_clashes(corpus(spark)).unionByName(with_clashes(corpus(spark).where("doc_id < 3").selectExpr(
+        "cast(null as bigint) as doc_id", "text", "lang", "source", "n_chars")))
+    data_dir = f"{data_root}/sf0.001"
+    assert corpus_pipeline.keep_good_quality(spark, docs, data_dir).where("doc_id is null").count() == 0
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs.where("doc_id is not null"), data_dir)
+    assert single.columns == docs.columns and single.count() == single.select("doc_id").distinct().count()
+    drawn = docs.where("doc_id < 3").unionByName(docs.where("doc_id < 3"))
+    pieces = corpus_pipeline.encode_documents(spark, drawn, data_dir).collect()
+    assert len(pieces) == 6 and all(r.lossless for r in pieces)
+    assert len({(r.doc_id, tuple(r.pieces)) for r in pieces}) == 6
+    none = docs.where("false")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, data_dir).count() == 0

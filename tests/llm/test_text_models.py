@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -115,3 +116,35 @@ def test_full_names_of_licences_need_no_further_words(spark):
     assert {r.doc_id: r.kept for r in found.collect()} == names
     other = spark.createDataFrame([(0, "Ein Apache kam mit dem Zug, limited by GPL prices")], "doc_id bigint, text string")
     assert license_summary(scan_licenses(other)).first().labels == ""
+
+
+def test_versions_of_programs_are_no_licences(spark):
+    texts = ["kompatibel mit Version 10 von Windows", "Apache version 2.4.41", "zlib version 1.2.11", "expat version 2.1",
+             "Der Turm wurde mit der Kirche gebaut und mit Version 2 der Pläne erweitert"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.labels for r in license_summary(scan_licenses(docs)).collect()} == {""}
+    clear = spark.createDataFrame([(0, "GPL v3"), (1, "Apache License version 2.0")], "doc_id bigint, text string")
+    assert [r.labels for r in license_summary(scan_licenses(clear)).orderBy("doc_id").collect()] == ["gpl", "apache"]
+
+
+def test_long_texts_are_scanned_whole_and_in_linear_time(spark):
+    parts = ["Licensed under the Apache License, Version 2.0.", "see the MIT license", "cc by sa 4.0", "plain words stand here", "GNU GPL v3"]
+    rng = random.Random(2)
+    words = " ".join(rng.choice(parts) for _ in range(4000))
+
+    def scan(text):
+        start = time.monotonic()
+        row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+        return row, time.monotonic() - start
+
+    scan(words)
+    row, once = scan(words)
+    again, four = scan(" ".join([words] * 4))
+    assert four < 8 * once + 2
+    seen = sorted((d.first, d.last, d.label, d.kept) for d in row.detections)
+    n = row.n_words
+    assert again.n_words == 4 * n
+    assert sorted((d.first, d.last, d.label, d.kept) for d in again.detections) == sorted(
+        (a + i * n, b + i * n, label, kept) for a, b, label, kept in seen for i in range(4))
+    plain = words.lower().replace(",", "").replace(".", " ").split()
+    assert sum(d.base and d.label == "mit" for d in row.detections) == sum(x == ("mit", "license") for x in zip(plain, plain[1:]))
