@@ -158,7 +158,7 @@ def test_reports_replace_only_their_files(spark, scratch):
         handle.write("kept")
     run_reports(spark, f"{scratch}/in", out)
     run_reports(spark, f"{scratch}/in", out)
-    assert sorted(os.listdir(out)) == ["_rankings", "notes.txt", "objects_by_period.csv", "summary.csv", "top_museums.csv",
+    assert sorted(os.listdir(out)) == ["_rankings", "_replaced", "notes.txt", "objects_by_period.csv", "summary.csv", "top_museums.csv",
                                        "top_typologies.csv"]
     assert read_report(spark, f"{out}/summary.csv", "rows bigint").first()["rows"] == 6
     assert len(_csv_files(f"{out}/top_museums.csv")) == 1
