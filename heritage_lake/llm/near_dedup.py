@@ -236,7 +236,18 @@ def crowd_members(crowded: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(members.groupBy("head", "component").agg(F.count("*").alias("weight")), ["head", "component"])
 
 
-def odd_shingle_pairs(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+def register_words(texts: DataFrame) -> DataFrame:
+    """``node, bits``: the registers of each text as 64-bit words, which Spark can compare by itself."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<i8")
+            starts = np.arange(0, len(words) + 1, REGISTERS // 8, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(starts, words)], names=["node", "bits"])
+
+    return texts.select("node", "registers").mapInArrow(pack, "node bigint, bits array<bigint>")
+
+
+def odd_shingle_pairs(members: DataFrame, bags: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``a, b``: every pair of texts with one head, but from different classes, that can be similar enough.
 
     With the shingles of each text in one order, two texts have no more in common than
@@ -244,7 +255,8 @@ def odd_shingle_pairs(members: DataFrame, bags: DataFrame, similarity: float) ->
     is looked up, and only pairs with enough left to share are returned. The order begins
     with the shingles that the head lacks, as these tell its texts apart. The smaller text
     of a pair must have its first common shingle earlier still (it is ``early`` there), so
-    pages whose own words fill that much never meet in their template.
+    pages whose own words fill that much never meet in their template. Pairs whose signatures
+    are too different are left out.
     """
     slack = 1e-6
     compared = members.join(bags.select("node", "bag"), "node").join(
@@ -260,16 +272,22 @@ def odd_shingle_pairs(members: DataFrame, bags: DataFrame, similarity: float) ->
     # Of two classes at least one is not the largest at a shingle, so its texts look up all others.
     main = first.groupBy("head", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.max(F.struct("weight", "component"))["component"].alias("main"), F.max("early").alias("some"))
-    seeking = first.join(main.where("low < high and some").select("head", "shingle", "main"), ["head", "shingle"]).where("component <> main")
+    shared = first.join(main.where("low < high and some").select("head", "shingle", "main"), ["head", "shingle"])
+    signed = register_words(texts.join(members.select("node").distinct(), "node", "left_semi"))
+    shared = stored(shared.join(signed, "node"), "near-odd-shingles")
+    # Unequal registers of eight bits differ in four on average.
+    differing = sum(F.bit_count(F.get("x.bits", F.lit(i)).bitwiseXOR(F.get("y.bits", F.lit(i)))) for i in range(REGISTERS // 8))
+    most = 4 * REGISTERS * (1 - similarity + MARGIN + 0.02)
 
     def met(x: DataFrame, y: DataFrame) -> DataFrame:
         x, y = x.alias("x"), y.alias("y")
         enough = (F.least("x.room", "y.room") + slack) * (1 + similarity) >= similarity * (F.col("x.size") + F.col("y.size"))
         met_at = (F.col("x.head") == F.col("y.head")) & (F.col("x.shingle") == F.col("y.shingle"))
-        return x.join(y, met_at & (F.col("x.component") != F.col("y.component")) & enough).select(
+        return x.join(y, met_at & (F.col("x.component") != F.col("y.component")) & enough & (differing <= most)).select(
             F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
 
-    return met(seeking.where("early"), first).unionByName(met(seeking.where("not early"), first.where("early"))).distinct()
+    seeking = shared.where("component <> main")
+    return met(seeking.where("early"), shared).unionByName(met(seeking.where("not early"), shared.where("early"))).distinct()
 
 
 def verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
@@ -318,7 +336,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         crowd = stored(crowd_members(crowded, classes), "near-crowds")
         if not crowd.isEmpty():
             bags = bags_of(crowd.select("node").distinct())
-            more = stored(odd_shingle_pairs(crowd, bags, similarity), "near-pairs")
+            more = stored(odd_shingle_pairs(crowd, bags, texts, similarity), "near-pairs")
             classes = connected_components(links.unionByName(verified(more, bags, similarity)))
     placed = stored(members.join(classes, "node", "left")
                     .select("doc_id", F.coalesce("component", "node").alias("class_id")), "near-classes")
