@@ -224,15 +224,19 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
 def crowd_members(crowded: DataFrame, classes: DataFrame) -> DataFrame:
     """``head, node, component, weight``: the texts of each crowded band that holds more than one class.
 
-    ``head`` is the text with most company in a band; bands with one head are taken
-    together. ``weight`` is how many of the head's texts are of the same class.
+    The text with most company in a band leads it. Bands whose leaders are of one class are
+    taken together, so that a text is looked up once for all of them; ``head`` is the
+    leader with most company there. ``weight`` is how many of the head's texts are of the same class.
     """
     place = F.struct((-F.col("company")).alias("company"), "node").alias("place")
     placed = crowded.join(classes, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), place, F.explode("keys").alias("key"))
-    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.min("place")["node"].alias("head")).where("low < high")
-    members = stored(placed.join(several, "key").select("head", "node", "component").distinct(), "near-crowds")
+    several = stored(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.min(F.struct("place", "component")).alias("leader"))
+                     .where("low < high").select("key", "leader.place", F.col("leader.component").alias("crowd")), "near-crowds")
+    heads = several.groupBy("crowd").agg(F.min("place")["node"].alias("head"))
+    led = several.select("key", "crowd").join(heads, "crowd")
+    members = stored(placed.join(led, "key").select("head", "node", "component").distinct(), "near-crowds")
     return members.join(members.groupBy("head", "component").agg(F.count("*").alias("weight")), ["head", "component"])
 
 
