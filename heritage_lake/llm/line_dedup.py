@@ -24,12 +24,15 @@ def _same_doc(a: str, b: str) -> Column:
 
 def line_table(docs: DataFrame) -> DataFrame:
     """The lines that hold text: document, place, words, and two hashes that together identify the line."""
-    line = F.trim(F.translate("line", "\t\r", "  "))
+    # Most lines hold neither tab nor carriage return, and replacing characters is slow.
+    spaced = F.when(F.contains("line", F.lit("\t")) | F.contains("line", F.lit("\r")), F.translate("line", "\t\r", "  "))
+    line = F.trim(F.coalesce(spaced, "line"))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     # Padded lines, as in tables, have more spaces than words.
     padded = F.size(F.filter(F.split("line", " "), lambda word: word != ""))
-    return (docs.select("doc_id", F.xxhash64("text").alias("version"),
-                        F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("place", "line"))
+    # The version is taken before the lines are told apart, so that each text is hashed only once.
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+            .select(*_DOC, F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("place", "line"))
             .withColumn("line", line).where(F.octet_length("line") > 0)
             .select(*_DOC, "place", F.xxhash64("line").alias("left"), F.xxhash64(F.lit(1), "line").alias("right"),
                     F.when(F.contains("line", F.lit("  ")), padded).otherwise(spaces + 1).alias("words")).distinct())
