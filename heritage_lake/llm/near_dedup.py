@@ -251,6 +251,29 @@ def register_words(texts: DataFrame) -> DataFrame:
     return texts.select("node", "registers").mapInArrow(pack, "node bigint, bits array<bigint>")
 
 
+def with_needed_front(fronts: DataFrame, similarity: float, slack: float) -> DataFrame:
+    """``fronts`` without the head's shingles in each ``front`` where they can't lead to a link.
+
+    Two texts that share only shingles of their head have no more in common than the smaller
+    number of these that either has (``held``). That must be at least ``part`` of both sizes
+    together. A text is held against the smallest size and the largest surplus among the texts
+    of other classes; texts outside the head's largest class are held against all.
+    """
+    part = similarity / (1 + similarity)
+    surplus = F.col("held") - part * F.col("size") + slack
+    largest = fronts.groupBy("head").agg(F.max(F.struct("weight", "component"))["component"].alias("largest"))
+    other = F.col("component") != F.col("largest")
+    bounds = fronts.where(F.col("held") + slack >= similarity * F.col("size")).join(largest, "head").groupBy("head", "largest").agg(
+        F.min("size").alias("size_of_any"), F.max(surplus).alias("surplus_of_any"),
+        F.min(F.when(other, F.col("size"))).alias("size_of_other"), F.max(F.when(other, surplus)).alias("surplus_of_other"))
+    least_size = F.when(other, F.col("size_of_any")).otherwise(F.col("size_of_other"))
+    most_surplus = F.when(other, F.col("surplus_of_any")).otherwise(F.col("surplus_of_other"))
+    linked_by_head = (surplus >= part * least_size) & (most_surplus >= part * F.col("size"))
+    own = F.slice("front", F.lit(1), F.least(F.size("front"), F.col("size") - F.col("held")))
+    return fronts.join(bounds, "head", "left").select(
+        *[c for c in fronts.columns if c != "front"], F.when(linked_by_head, F.col("front")).otherwise(own).alias("front"))
+
+
 def odd_shingle_pairs(members: DataFrame, bags: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``a, b``: every pair of texts with one head, but from different classes, that can be similar enough.
 
@@ -259,17 +282,20 @@ def odd_shingle_pairs(members: DataFrame, bags: DataFrame, texts: DataFrame, sim
     is looked up, and only pairs with enough left to share are returned. The order begins
     with the shingles that the head lacks, as these tell its texts apart. The smaller text
     of a pair must have its first common shingle earlier still (it is ``early`` there), so
-    pages whose own words fill that much never meet in their template. Pairs whose signatures
-    are too different are left out.
+    pages whose own words fill that much never meet in their template. The head's shingles are
+    looked up only for texts that these alone can link. Pairs whose signatures are too
+    different are left out.
     """
     slack = 1e-6
     compared = members.join(bags.select("node", "bag"), "node").join(
         bags.select(F.col("node").alias("head"), F.col("bag").alias("common")), "head")
-    order = F.concat(F.array_sort(F.array_except("bag", "common")), F.array_sort(F.array_intersect("bag", "common")))
-    size = F.size("bag")
+    inside, size = F.array_intersect("bag", "common"), F.size("bag")
+    order = F.concat(F.array_sort(F.array_except("bag", "common")), F.array_sort(inside))
     looked_up = size - F.ceil(similarity * size - slack).cast("int") + 1
-    first = compared.select("head", "node", "component", "weight", size.alias("size"),
-                            F.posexplode(F.slice(order, F.lit(1), F.least(looked_up, size))).alias("at", "shingle"))
+    fronts = stored(compared.select("head", "node", "component", "weight", size.alias("size"), F.size(inside).alias("held"),
+                                    F.slice(order, F.lit(1), F.least(looked_up, size)).alias("front")), "near-fronts")
+    first = with_needed_front(fronts, similarity, slack).select(
+        "head", "node", "component", "weight", "size", F.posexplode("front").alias("at", "shingle"))
     first = first.withColumn("room", F.col("size") - F.col("at")).withColumn(
         "early", F.col("room") + slack >= 2 * similarity / (1 + similarity) * F.col("size"))
     first = stored(first, "near-odd-shingles")

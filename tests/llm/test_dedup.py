@@ -10,7 +10,7 @@ import pytest
 from heritage_lake.operators.components import connected_components
 from heritage_lake.llm.exact_dedup import exact_duplicates
 from heritage_lake.llm.line_dedup import remove_repeated_lines
-from heritage_lake.llm.near_dedup import bag_signatures, near_duplicates
+from heritage_lake.llm.near_dedup import REGISTERS, bag_signatures, near_duplicates, odd_shingle_pairs
 from heritage_lake.llm.words import mixed, normalised_words
 from tests.llm.rows import corpus, empty, with_clashes
 
@@ -100,6 +100,32 @@ def test_pages_of_one_template_are_linked_in_pairs(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+@pytest.mark.parametrize("largest", [3, 12])
+def test_texts_with_one_head_meet_if_similar(spark, largest):
+    rng = random.Random(largest)
+    bags = {0: set(range(100))}
+    for node in range(1, 160):
+        kind = rng.randrange(4)
+        if kind == 0:  # a part of the head
+            bags[node] = set(range(rng.randrange(10, 100)))
+        elif kind == 1:  # the head with a few changes
+            bags[node] = set(rng.sample(range(100), rng.randrange(80, 100))) | set(rng.sample(range(200, 230), rng.randrange(12)))
+        elif kind == 2:  # the head and much of its own
+            bags[node] = set(range(100)) | set(range(300, 300 + rng.randrange(60)))
+        else:  # like an earlier text
+            bags[node] = set(sorted(bags[rng.randrange(node)])[rng.randrange(8):]) | {1000 + node}
+    component = {node: min(node % 16, largest) for node in bags}
+    weight = Counter(component.values())
+    members = spark.createDataFrame([(0, n, c, weight[c]) for n, c in component.items()], "head bigint, node bigint, component bigint, weight bigint")
+    sets = spark.createDataFrame([(n, sorted(b)) for n, b in bags.items()], "node bigint, bag array<bigint>")
+    # Equal registers leave the decision to the shingles.
+    texts = spark.createDataFrame([(n, bytearray(REGISTERS)) for n in bags], "node bigint, registers binary")
+    found = {(r.a, r.b) for r in odd_shingle_pairs(members, sets, texts, 0.8).collect()}
+    similar = {(a, b) for a in bags for b in bags if a > b and component[a] != component[b]
+               and len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])}
+    assert len(similar) > 100 and similar <= found
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements, a = mixed(np.arange(300, dtype=np.uint64)), rng.integers(1, 9, 300)
