@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from heritage_lake.functions.text import is_blank, is_nonblank, nonblank_or_null
 from heritage_lake.session import stored
@@ -69,40 +72,58 @@ def curated_changes(earlier: DataFrame, later: DataFrame, key: str = "id") -> Da
 
     ``change`` is added, removed, changed or unchanged. A record may have several
     versions in a load; a column has changed when the sets of its values differ, NULL
-    being a value. Each task reduces a record to its lowest and highest version. Where these
-    are equal, as for nearly all records, they are compared at once; the others are compared
-    value by value, so no task ever holds all versions of a record.
+    being a value. Only 64-bit hashes of the values are moved, and compared only within one
+    column of one record. The lowest and highest hash in each load settle nearly all
+    columns; those with several values and equal ends are compared value by value, so no
+    task ever holds all versions of a record.
     """
-    others = [c for c in earlier.columns if c != key]
+    kinds = {f.name: f.dataType for f in earlier.unionByName(later.select(earlier.columns)).schema if f.name != key}
+
+    def value(column: str, kind: DataType) -> Column:
+        plain = F.col(column).cast(kind)
+        if isinstance(kind, (ArrayType, MapType, StructType)):
+            # The hash of a list skips its NULLs, and that of an empty list is that of NULL; their JSON texts differ.
+            plain = F.to_json(F.struct(plain.alias("v")), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        return F.xxhash64(plain)
+
+    def values(load: DataFrame) -> DataFrame:
+        return load.select(key, *[value(c, kind).alias(f"v{i}") for i, (c, kind) in enumerate(kinds.items())])
 
     def ends(load: DataFrame, name: str) -> DataFrame:
-        version = F.struct(*others)
-        return load.groupBy(key).agg(F.struct(F.min(version).alias("low"), F.max(version).alias("high")).alias(name))
+        # Few rows share a key, so rows are moved before they are reduced.
+        places = range(len(kinds))
+        return values(load).repartition(key).groupBy(key).agg(
+            F.array(*[F.min(f"v{i}") for i in places]).alias(f"{name}_low"),
+            F.array(*[F.max(f"v{i}") for i in places]).alias(f"{name}_high"))
+
+    def columns_where(condition: Callable[[int], Column]) -> Column:
+        return F.array_compact(F.array(*[F.when(condition(i), F.lit(i)) for i in range(len(kinds))]))
+
+    def end(name: str, i: int) -> Column:
+        return F.get(name, F.lit(i))
+
+    def same_ends(i: int) -> Column:
+        return (end("old_low", i) == end("new_low", i)) & (end("old_high", i) == end("new_high", i))
 
     both = ends(earlier, "old").join(ends(later, "new"), key, "full")
-    several = (F.col("old.low") != F.col("old.high")) | (F.col("new.low") != F.col("new.high"))
-    both = stored(both.withColumn("several", F.coalesce("old", "new").isNotNull() & F.coalesce(several, F.lit(False))), "load-changes")
-    differing = F.array_compact(F.array(*[
-        F.when(~F.col(f"old.low.{c}").eqNullSafe(F.col(f"new.low.{c}")), F.lit(c)) for c in others]))
-    single = both.where("not several or old is null or new is null").select(
-        key, F.col("old").isNull().alias("added"), F.col("new").isNull().alias("removed"), differing.alias("columns"))
-
-    def values(load: DataFrame, name: str) -> DataFrame:
-        # Both zeros are one value, as in comparisons.
-        plain = [F.col(c) + F.lit(0.0) if kind in ("double", "float") else F.col(c) for c, kind in load.select(*others).dtypes]
-        each = F.array(*[F.struct(F.lit(c).alias("column"), F.to_json(F.struct(v.alias("v"))).alias("value"))
-                         for c, v in zip(others, plain)])
-        chosen = load.join(both.where("several and old is not null and new is not null").select(key), key, "left_semi")
-        return chosen.select(key, F.inline(each), F.lit(name).alias("load"))
-
-    held = values(earlier, "old").unionByName(values(later, "new")).groupBy(key, "column", "value").agg(
-        F.min("load").alias("first"), F.max("load").alias("last"))
-    uneven = held.groupBy(key).agg(F.collect_set(F.when(F.col("first") == F.col("last"), F.col("column"))).alias("uneven"))
-    mixed = uneven.select(key, F.lit(False).alias("added"), F.lit(False).alias("removed"), F.filter(
-        F.array(*[F.lit(c) for c in others]), lambda c: F.array_contains("uneven", c)).alias("columns"))
-    compared = single.unionByName(mixed)
-    nothing = F.array().cast("array<string>")
+    compared = stored(both.select(
+        key, F.col("old_low").isNull().alias("added"), F.col("new_low").isNull().alias("removed"),
+        columns_where(lambda i: ~same_ends(i)).alias("differing"),
+        columns_where(lambda i: same_ends(i) & (end("old_low", i) < end("old_high", i))).alias("unsettled")), "load-changes")
+    unsettled = stored(compared.where(F.size("unsettled") > 0).select(key, "unsettled"), "load-changes")
+
+    def unsettled_values(load: DataFrame, name: str) -> DataFrame:
+        each = F.array(*[F.col(f"v{i}") for i in range(len(kinds))])
+        found = values(load).select(key, each.alias("values")).join(unsettled, key)
+        return found.select(key, "values", F.explode("unsettled").alias("column")).select(
+            key, "column", F.get("values", F.col("column")).alias("value"), F.lit(name == "new").alias("later"))
+
+    held = unsettled_values(earlier, "old").unionByName(unsettled_values(later, "new")).groupBy(key, "column", "value").agg(
+        F.min("later").alias("first"), F.max("later").alias("last"))
+    uneven = held.where(F.col("first") == F.col("last")).groupBy(key).agg(F.collect_set("column").alias("uneven"))
+    places = F.array_sort(F.concat("differing", F.coalesce("uneven", F.array().cast("array<int>"))))
+    names = F.array(*[F.lit(c) for c in kinds])
     change = (F.when(F.col("added"), "added").when(F.col("removed"), "removed")
-              .when(F.size("columns") > 0, "changed").otherwise("unchanged"))
-    return compared.select(key, change.alias("change"), F.when(F.col("added") | F.col("removed"), nothing).otherwise(
-        F.col("columns")).alias("changed_columns"))
+              .when(F.size("places") > 0, "changed").otherwise("unchanged"))
+    return compared.join(uneven, key, "left").withColumn("places", places).select(
+        key, change.alias("change"), F.transform("places", lambda i: F.get(names, i)).alias("changed_columns"))

@@ -1,7 +1,10 @@
 """Record versions: histories, unique arrivals and changes between loads, against brute force."""
 
 import datetime as dt
+import os
+import random
 from collections import defaultdict
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +69,36 @@ def test_changes_of_records_with_many_versions(spark):
     many = spark.range(300_000).selectExpr("7L as id", "string(id) as name", "0D as width", "array('x') as authors")
     changed = curated_changes(many, many.where("name <> '9'")).first()
     assert (changed.id, changed.change, changed.changed_columns) == (7, "changed", ["name"])
+
+
+def test_changes_equal_brute_force(spark):
+    draw = random.Random(5)
+    lists = [None, [], [None], ["a"], [None, "a"], ["a", None]]
+    # Made-up records with up to six versions in each load.
+    loads = [[(n, draw.choice([None, "", "a", "b"]), draw.choice([None, 0, 42]), draw.choice(lists))
+              for n in range(300) for _ in range(draw.randrange(7))] for _ in range(2)]
+    same = [row for row in loads[0] if row[0] % 3 == 0]
+    loads[1] = [row for row in loads[1] if row[0] % 3] + same[::-1] + same[:50]
+    old, new = (defaultdict(list), defaultdict(list))
+    for load, rows in zip((old, new), loads):
+        for key, *values in rows:
+            load[key].append([repr(v) for v in values])
+    expected = set()
+    for key in old.keys() | new.keys():
+        columns = tuple(c for i, c in enumerate(("name", "parts", "authors"))
+                        if key in old and key in new and {v[i] for v in old[key]} != {v[i] for v in new[key]})
+        expected.add((key, "added" if key not in old else "removed" if key not in new else "changed" if columns else "unchanged", columns))
+    assert {change for _, change, _ in expected} == {"added", "removed", "changed", "unchanged"}
+    frames = [spark.createDataFrame(rows, f"id bigint, name string, parts {kind}, authors array<string>")
+              for rows, kind in zip(loads, ("int", "bigint"))]
+    found = curated_changes(*frames).collect()
+    assert len(found) == len(expected) and {(r.id, r.change, tuple(r.changed_columns)) for r in found} == expected
+
+
+def test_changes_do_not_copy_the_texts(spark):
+    text = "array_join(transform(sequence(1, 100), i -> sha2(concat(id, '-', i), 256)), ' ')"
+    old = spark.range(1000).selectExpr("id", f"{text} as description")
+    changes = curated_changes(old, old.selectExpr("id", "if(id = 7, 'new', description) as description"))
+    assert [(r.id, r.changed_columns) for r in changes.where("change <> 'unchanged'").collect()] == [(7, ["description"])]
+    # The texts take 6.5 MB in each load.
+    assert sum(os.path.getsize(unquote(urlparse(file).path)) for file in changes.inputFiles()) < 100_000
