@@ -10,12 +10,13 @@ of one template do, links are also sought by the shingles that set each text apa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heritage_lake.llm.tables import stored
@@ -274,6 +275,31 @@ def with_needed_front(fronts: DataFrame, similarity: float, slack: float) -> Dat
         *[c for c in fronts.columns if c != "front"], F.when(linked_by_head, F.col("front")).otherwise(own).alias("front"))
 
 
+def with_front_for_sizes(fronts: DataFrame, similarity: float, slack: float) -> DataFrame:
+    """``fronts`` with each ``front`` cut to what the sizes of possible partners require.
+
+    Linked texts have no size below ``similarity`` of the other's, and share at least
+    ``part`` of both sizes together. So the smallest possible partner among the texts of
+    other classes tells how early the first common shingle must come; a text without one is
+    not looked up. Texts outside the head's largest class are held against all.
+    """
+    part = similarity / (1 + similarity)
+    largest = fronts.groupBy("head").agg(F.max(F.struct("weight", "component"))["component"].alias("largest"))
+    placed = fronts.join(largest, "head").withColumn("other", F.col("component") != F.col("largest")).drop("largest")
+    # Ranges take whole steps; the two more than cover the rounding.
+    steps = 1_000_000
+    reach = math.ceil(-math.log(similarity) * steps) + 2
+    around = Window.partitionBy("head").orderBy((F.ln("size") * steps).cast("bigint")).rangeBetween(-reach, reach)
+    partners = placed.groupBy("head", "size").agg(F.max("other").alias("others")).select(
+        "head", "size", F.min("size").over(around).alias("least_of_any"),
+        F.min(F.when(F.col("others"), F.col("size"))).over(around).alias("least_of_other"))
+    least = F.when(F.col("other"), F.col("least_of_any")).otherwise(F.col("least_of_other"))
+    needed = F.col("size") - F.ceil(part * (F.col("size") + least) - slack).cast("int") + 1
+    length = F.greatest(F.lit(0), F.least(F.size("front"), F.coalesce(needed, F.lit(0))))
+    return placed.join(partners, ["head", "size"]).select(
+        *[c for c in fronts.columns if c != "front"], F.slice("front", F.lit(1), length).alias("front"))
+
+
 def odd_shingle_pairs(members: DataFrame, bags: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``a, b``: every pair of texts with one head, but from different classes, that can be similar enough.
 
@@ -283,7 +309,8 @@ def odd_shingle_pairs(members: DataFrame, bags: DataFrame, texts: DataFrame, sim
     with the shingles that the head lacks, as these tell its texts apart. The smaller text
     of a pair must have its first common shingle earlier still (it is ``early`` there), so
     pages whose own words fill that much never meet in their template. The head's shingles are
-    looked up only for texts that these alone can link. Pairs whose signatures are too
+    looked up only for texts that these alone can link, and no text is looked up further than
+    the sizes of its possible partners require. Pairs whose signatures are too
     different are left out.
     """
     slack = 1e-6
@@ -294,7 +321,7 @@ def odd_shingle_pairs(members: DataFrame, bags: DataFrame, texts: DataFrame, sim
     looked_up = size - F.ceil(similarity * size - slack).cast("int") + 1
     fronts = stored(compared.select("head", "node", "component", "weight", size.alias("size"), F.size(inside).alias("held"),
                                     F.slice(order, F.lit(1), F.least(looked_up, size)).alias("front")), "near-fronts")
-    first = with_needed_front(fronts, similarity, slack).select(
+    first = with_front_for_sizes(with_needed_front(fronts, similarity, slack), similarity, slack).select(
         "head", "node", "component", "weight", "size", F.posexplode("front").alias("at", "shingle"))
     first = first.withColumn("room", F.col("size") - F.col("at")).withColumn(
         "early", F.col("room") + slack >= 2 * similarity / (1 + similarity) * F.col("size"))

@@ -10,7 +10,7 @@ import pytest
 from heritage_lake.operators.components import connected_components
 from heritage_lake.llm.exact_dedup import exact_duplicates
 from heritage_lake.llm.line_dedup import remove_repeated_lines
-from heritage_lake.llm.near_dedup import REGISTERS, bag_signatures, near_duplicates, odd_shingle_pairs
+from heritage_lake.llm.near_dedup import REGISTERS, bag_signatures, near_duplicates, odd_shingle_pairs, with_front_for_sizes
 from heritage_lake.llm.words import mixed, normalised_words
 from tests.llm.rows import corpus, empty, with_clashes
 
@@ -126,6 +126,18 @@ def test_texts_with_one_head_meet_if_similar(spark, largest):
     assert len(similar) > 100 and similar <= found
 
 
+def test_texts_are_looked_up_as_far_as_their_partners_require(spark):
+    # Made-up texts of one head: node, class, texts of that class, size.
+    texts = [(1, 1, 3, 100), (2, 1, 3, 120), (3, 1, 3, 300), (4, 4, 1, 100), (5, 5, 1, 125), (6, 6, 1, 126)]
+    fronts = spark.createDataFrame([(1, *text, list(range(text[3] // 5 + 1))) for text in texts],
+                                   "head int, node int, component int, weight int, size int, front array<int>")
+    found = {r.node: len(r.front) for r in with_front_for_sizes(fronts, 0.8, 1e-6).collect()}
+    for node, component, _, size in texts:
+        partners = [s for _, c, _, s in texts if (c != component or component != 1) and 4 * size <= 5 * s and 4 * s <= 5 * size]
+        # Two texts of sizes s and t are linked if they share 4/9 of s + t, rounded up.
+        assert found[node] == (min(size // 5 + 1, size + 1 + -4 * (size + min(partners)) // 9) if partners else 0)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements, a = mixed(np.arange(300, dtype=np.uint64)), rng.integers(1, 9, 300)
