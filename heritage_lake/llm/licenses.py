op7_license_scan: search texts for keywords once and only where words begin

Symptom: Scanning documents for licences took over 900 CPU seconds a GB, although few documents mention a licence.
Evidence: Half of the time went into one regular expression that tried all 63 keywords at every character. Most of the rest went into rules for texts that only had "mit" inside another word, each of which was searched three times.
Fix: Keywords now begin at a word and share their first letters in the expression, neighbouring rules share the search for their keyword, and a rule that finds nothing searches a text once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1267 -> 455 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 109 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10887 -> 3408 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 241 -> 82 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 370 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,10 @@ the same or a higher priority is suppressed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import groupby
+from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +50,7 @@ LICENSES = [
     ("agpl", "agpl", r"(?:gnu )?agpl(?:v?3)?", True),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e", True),
     ("apache", "apache", r"apache(?: software)?(?: licen[cs]e)?", False),
-    ("mit", "mit", r"(?:the )?mit(?: x11)?(?: licen[cs]e)?", False),
+    ("mit", "mit ", r"(?:the )?mit(?: x11)?(?: licen[cs]e)?", False),
     ("mit", "expat", r"expat(?: licen[cs]e)?", False),
     ("bsd", "bsd", r"(?:(?:simplified|modified|new|original) )?(?:[0234] clause )?bsd(?: [0234] clause)?(?: licen[cs]e)?", False),
     ("isc", "isc", r"isc(?: licen[cs]e)?", False),
@@ -140,8 +143,17 @@ def license_rules() -> list[Rule]:
         rules += [Rule(label, before + name + _VERSION + after, keyword, priority, weight)
                   for before, after, priority, weight in FORMS if before or alone or label in CLEAR_WITH_VERSION]
         full = name if alone else name.removesuffix(_LICENCE_MAY_FOLLOW) + " licen[cs]e"
-        rules.append(Rule(label, full + _VERSION, keyword if alone else " licen", 15, 0.7))
-    return rules + STATEMENTS
+        rules.append(Rule(label, full + _VERSION, keyword if alone else "licen", 15, 0.7))
+    return [rule._replace(keyword=f" {rule.keyword}") for rule in rules + STATEMENTS]
+
+
+def _any_of(texts: list[str]) -> str:
+    """A regular expression that finds any of the sorted ``texts``, trying the characters that several begin with only once."""
+    start = commonprefix(texts)
+    if start in texts:
+        return re.escape(start)
+    rests = groupby((text.removeprefix(start) for text in texts), lambda rest: rest[0])
+    return f"{re.escape(start)}(?:{'|'.join(_any_of(list(same)) for _, same in rests)})"
 
 
 def _spaces(text: Column) -> Column:
@@ -166,14 +178,13 @@ def _stretches(words: Column) -> Column:
     return F.when(count <= STRETCH, whole).otherwise(F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(STRETCH)), cut))
 
 
-def _places(words: Column, rule: Column) -> Column:
-    """All detections of one rule, left to right, as structs that begin and end at a word number.
+def _places(words: Column, rule: Column, hits: Column) -> Column:
+    """The detections ``hits`` of one rule, left to right, as structs that begin and end at a word number.
 
     The text between detections and the detections themselves alternate, so adding up
     their spaces gives the place of each in one pass.
     """
-    pattern = F.concat(F.lit("(?<= )(?:"), rule["pattern"], F.lit(")(?= )"))
-    gaps, hits = F.split(words, pattern, -1), F.regexp_extract_all(words, pattern, F.lit(0))
+    gaps = F.split(words, rule["pattern"], -1)
     state = F.struct(F.lit(-1).alias("at"), F.array().cast("array<struct<first:int,last:int>>").alias("found"))
 
     def step(done: Column, part: Column) -> Column:
@@ -195,18 +206,22 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     none, as has a null text. Texts may be of any length (see :func:`_stretches`).
     """
     rules = license_rules() if rules is None else rules
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.pattern).alias("pattern"),
-                               F.lit(f" {r.keyword}" if r.base else r.keyword).alias("keyword"),
-                               F.lit(r.priority).alias("priority"), F.lit(r.weight).alias("weight"),
-                               F.lit(r.base).alias("base")) for r in rules])
-    gate = "|".join(sorted({r.keyword for r in rules}))
+    # Neighbouring rules with one keyword share the search for it.
+    table = F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*[
+        F.struct(F.lit(r.label).alias("label"), F.lit(f"(?<= )(?:{r.pattern})(?= )").alias("pattern"), F.lit(r.priority).alias("priority"),
+                 F.lit(r.weight).alias("weight"), F.lit(r.base).alias("base")) for r in same]).alias("rules"))
+        for keyword, same in groupby(rules, lambda r: r.keyword)])
+    gate = _any_of(sorted({r.keyword for r in rules}))
     worded = docs.select("doc_id", F.regexp_replace(F.concat(F.lit(" "), ascii_lower("text"), F.lit(" ")),
                                                     r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ").alias("words"))
 
     def detected(part: Column) -> Column:
-        tried = F.filter(table, lambda r: F.contains(part["words"], r["keyword"]))
+        near = F.filter(table, lambda g: F.contains(part["words"], g["keyword"]))
+        tried = F.transform(F.flatten(F.transform(near, lambda g: g["rules"])), lambda r: F.struct(
+            r.alias("rule"), F.regexp_extract_all(part["words"], r["pattern"], F.lit(0)).alias("hits")))
+        matching = F.filter(tried, lambda t: F.size(t["hits"]) > 0)
         return F.struct(part["start"].alias("start"), part["first"].alias("first"), F.flatten(
-            F.transform(tried, lambda r: _places(part["words"], r))).alias("found"))
+            F.transform(matching, lambda t: _places(part["words"], t["rule"], t["hits"]))).alias("found"))
 
     empty = F.array().cast("array<struct<start:int,first:int,found:array<struct<"
                            "first:int,last:int,label:string,priority:int,weight:double,base:boolean>>>>")

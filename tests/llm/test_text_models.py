@@ -8,7 +8,7 @@ import time
 import numpy as np
 import pytest
 
-from heritage_lake.llm.licenses import BASE_PHRASES, LICENSES, license_rules, license_summary, scan_licenses
+from heritage_lake.llm.licenses import BASE_PHRASES, LICENSES, Rule, license_rules, license_summary, scan_licenses
 from heritage_lake.llm.mixing import mixing_rates
 from heritage_lake.llm.pieces import PieceLattice, decode_pieces, encode_pieces
 from heritage_lake.llm.quality import document_statistics, fit_quality, isotonic_steps, score_quality
@@ -127,6 +127,22 @@ def test_versions_of_programs_are_no_licences(spark):
     assert [r.labels for r in license_summary(scan_licenses(clear)).orderBy("doc_id").collect()] == ["gpl", "apache"]
 
 
+def test_rules_are_tried_only_where_their_keyword_begins_a_word(spark):
+    # No statement begins inside a word, so "submit" or "Mitte" call for no search for the MIT licence.
+    assert all(r.keyword.startswith(" ") for r in license_rules())
+    assert not any(r.keyword in " submit it in der mitte " for r in license_rules())
+    rows = [(1, "Submit it under the terms of the MIT"), (1, "Submit it under the terms of the MIT"), (None, "licensed under MIT"), (2, None)]
+    found = license_summary(scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.labels) for r in found) == [(0, 3, "mit"), (1, 8, ""), (1, 8, ""), (2, 0, "")]
+
+
+def test_own_rules_may_have_keywords_inside_words(spark):
+    rules = [Rule("again", "relicensed", "licensed", 1, 0.5), Rule("plus", r"c\d", "c", 2, 0.5), Rule("any", "x y", "", 3, 0.5)]
+    docs = spark.createDataFrame([(1, "x y, relicensed C7 relicensed"), (2, "licensed")], "doc_id bigint, text string")
+    found = {r.doc_id: [(d.first, d.last, d.label) for d in r.detections] for r in scan_licenses(docs, rules).collect()}
+    assert found == {1: [(2, 2, "again"), (4, 4, "again"), (3, 3, "plus"), (0, 1, "any")], 2: []}
+
+
 def test_long_texts_are_scanned_whole_and_in_linear_time(spark):
     parts = ["Licensed under the Apache License, Version 2.0.", "see the MIT license", "cc by sa 4.0", "plain words stand here", "GNU GPL v3"]
     rng = random.Random(2)
