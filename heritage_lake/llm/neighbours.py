op8_nearest_neighbours: compare queries with like hash strings together

Symptom: Finding neighbours took over 1500 CPU seconds a GB, two thirds of them in Python.
Evidence: Each query copied all of its candidate vectors out of the index before comparing them. In a profile of 1000 queries, copying took 1.7 s and the comparison itself 0.25 s.
Fix: Queries are taken 32 at a time in the order of their hash strings. Their candidates, which largely coincide, are copied once and compared by one matrix product. The best are scored again one by one, so scores stay exactly as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 216 -> 189 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 6856 -> 1694 s, shuffle 4.24 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 160 -> 26 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 213 -> 195 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -3,7 +3,8 @@
 The index is dealt into chunks. Each chunk keeps its vectors once and, per tree, their long
 hash strings in sorted order. A query goes down every tree to its longest matching prefix
 and then up in all trees at once, one bit at a time, until enough vectors share a prefix
-with it; those are compared exactly.
+with it; those are compared exactly. Queries with like hash strings share most of these
+vectors and are compared together.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ TREES = 8
 HASH_BITS = 32
 CHUNK_ROWS = 20_000
 QUERY_ROWS = 5_000
+# Queries that are compared at a time.
+BATCH_ROWS = 32
+# Largest difference between two ways of adding up an inner product, as a share of the product of the lengths.
+ROUNDING = 1e-12
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -42,13 +47,16 @@ class PrefixForest:
     """Sorted hash strings of one chunk of vectors."""
 
     def __init__(self, vectors: np.ndarray, planes: np.ndarray):
-        self.vectors, self.bits = vectors, planes.shape[1]
+        self.size, self.bits = len(vectors), planes.shape[1]
         codes = hash_strings(vectors, planes)
         self.order = np.argsort(codes, axis=0, kind="stable").T
         self.codes = np.take_along_axis(codes.T, self.order, axis=1)
 
-    def candidates(self, codes: np.ndarray, wanted: float) -> Iterator[np.ndarray]:
-        """For each query's hash strings, the vectors that share the deepest prefix with enough company."""
+    def candidates(self, codes: np.ndarray, wanted: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of queries with like hash strings ``codes``, as numbers of queries and a table (queries x vectors).
+
+        The table is true where a vector shares the query's deepest prefix with enough company.
+        """
         trees = range(len(self.codes))
         found = np.zeros((2, len(trees), len(codes)), np.int64)
         waiting = np.arange(len(codes))
@@ -62,11 +70,14 @@ class PrefixForest:
             waiting = waiting[(found[1] - found[0])[:, waiting].sum(axis=0) < wanted]
             if not len(waiting):
                 break
-        for q in range(len(codes)):
-            seen = np.zeros(len(self.vectors), bool)
-            for t in trees:
-                seen[self.order[t, found[0, t, q]:found[1, t, q]]] = True
-            yield np.flatnonzero(seen)
+        alike = np.argsort(codes[:, 0], kind="stable")
+        for start in range(0, len(codes), BATCH_ROWS):
+            queries = alike[start:start + BATCH_ROWS]
+            near = np.zeros((len(queries), self.size), bool)
+            for seen, q in zip(near, queries):
+                for t in trees:
+                    seen[self.order[t, found[0, t, q]:found[1, t, q]]] = True
+            yield queries, near
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, effort: float = 1.5, trees: int = TREES,
@@ -102,16 +113,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, effort: float = 1.5,
         stacked, asked_for = np.stack(part["vector"]), np.stack(wanted["vector"])
         rest = np.sqrt(np.maximum(longest - (stacked ** 2).sum(axis=1), 0.0))
         forest = PrefixForest(np.c_[stacked, rest], planes)
-        nodes, found = part["node"].to_numpy(), []
+        nodes, askers, found = part["node"].to_numpy(), wanted["asker"].to_numpy(), []
         codes = hash_strings(np.c_[asked_for, np.zeros(len(asked_for))], planes)
-        for asker, query, near in zip(wanted["asker"], asked_for, forest.candidates(codes, effort * len(part))):
-            scores = stacked[near] @ query
-            if len(near) > k + 1:
-                best = scores >= np.partition(scores, -k - 1)[-k - 1]
-                near, scores = near[best], scores[best]
-            first = np.lexsort((nodes[near], -scores))[:k + 1]
-            found.append(pd.DataFrame({"asker": asker, "node": nodes[near[first]], "score": scores[first]}))
-        return pd.concat(found)
+        slack = ROUNDING * np.sqrt(longest) * np.linalg.norm(asked_for, axis=1)
+        for queries, near in forest.candidates(codes, effort * len(part)):
+            rows = np.flatnonzero(near.any(axis=0))
+            for q, own, scores in zip(queries, near[:, rows], asked_for[queries] @ stacked[rows].T):
+                best, scores = rows[own], scores[own]
+                if len(best) > k + 1:
+                    best = best[scores >= np.partition(scores, -k - 1)[-k - 1] - slack[q]]
+                # Added up anew for the few that are left, so that scores don't depend on the batch.
+                scores = stacked[best] @ asked_for[q]
+                first = np.lexsort((nodes[best], -scores))[:k + 1]
+                found.append((np.full(len(first), askers[q]), nodes[best[first]], scores[first]))
+        return pd.DataFrame(dict(zip(("asker", "node", "score"), map(np.concatenate, zip(*found)))))
 
     spread = index.select("node", "vector", F.pmod(F.xxhash64("node"), F.lit(chunks)).alias("chunk"),
                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))

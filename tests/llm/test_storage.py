@@ -10,7 +10,7 @@ import numpy as np
 
 import corpus_pipeline
 from heritage_lake.llm.jobs import document_shards
-from heritage_lake.llm.neighbours import nearest
+from heritage_lake.llm.neighbours import BATCH_ROWS, PrefixForest, hash_strings, nearest
 from heritage_lake.llm.sharding import edited_map, place_documents, read_map, sized_documents, slot_sizes, write_map
 from heritage_lake.llm.warc import normalise_archives, page_records, write_archives, write_index
 from tests.llm.rows import corpus, empty, with_clashes
@@ -129,6 +129,27 @@ def test_neighbours_against_brute_force(spark):
     assert nearest(df.where("false"), df, k=10).count() == 0
 
 
+def test_neighbours_with_repeated_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0]), (4, [1.0, -1.0]), (None, [9.0, 9.0]), (5, None)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = sorted(tuple(r) for r in nearest(df, df, k=2, effort=8.0).where("query_id < 3").collect())
+    # Both rows with id 1 count among the nearest three, of which the query itself is left out.
+    assert found == [(1, 1, 3, 1.0), (2, 1, 3, 1.0), (2, 2, 1, 0.0)]
+
+
+def test_neighbours_are_sought_in_batches():
+    rng = np.random.default_rng(3)
+    vectors, planes = rng.normal(size=(500, 8)), rng.normal(size=(4, 16, 8))
+    codes, near = hash_strings(vectors, planes), {}
+    for queries, table in PrefixForest(vectors, planes).candidates(codes[:70], wanted=100):
+        assert len(queries) <= BATCH_ROWS and table.shape == (len(queries), 500)
+        near |= dict(zip(queries, table))
+    assert sorted(near) == list(range(70))
+    for q, seen in near.items():
+        shared = (codes >> np.uint64(n) == codes[q] >> np.uint64(n) for n in range(17))
+        assert (seen == next(s for s in shared if s.sum() >= 100).any(axis=1)).all()
+
+
 def test_pipeline(spark, data_root):
     result = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert 4 <= len(corpus_pipeline.STAGES) <= 5
